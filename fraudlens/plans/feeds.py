@@ -72,3 +72,13 @@ def feed_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each raw extract delivers more than once."""
     return union_feeds(*[audits.repeat_audit(read_table(spark, data_dir, t), t) for t in FEED_TABLES])
+
+
+JOBS = (
+    "batch_standardize_feeds",
+    "profile_feeds",
+    "feed_fraud_rate",
+    "card_head_fraud_rate",
+    "feed_column_nulls",
+    "feed_repeat_audit",
+)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudlens.operators import audits
 from fraudlens.operators.aggregates import fraud_summary
@@ -48,7 +47,11 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.message_field_profile(message_log(spark, data_dir))
 
 
-__all__ = [
-    "parse_messages", "standardize_messages", "message_fraud_summary", "quarantine_bad_messages",
-    "replayed_message_audit", "message_field_profile", "F",
-]
+JOBS = (
+    "parse_messages",
+    "standardize_messages",
+    "message_fraud_summary",
+    "quarantine_bad_messages",
+    "replayed_message_audit",
+    "message_field_profile",
+)

@@ -208,3 +208,19 @@ def export_fraud_totals(spark: SparkSession, data_dir: str, run_date: dt.date |
     """End-of-run export of the stored detail table's totals."""
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
     return export_totals(read_table(spark, data_dir, "txn_detail"), new_work_dir(spark, "exports"), day)
+
+
+JOBS = (
+    "publish_card_feed",
+    "publish_bank_feed",
+    "wire_round_trip_summary",
+    "ingest_message_stream",
+    "ingest_batch_summaries",
+    "backfill_from_messages",
+    "assign_store_ids",
+    "ingest_and_report",
+    "stream_running_totals",
+    "stream_console_preview",
+    "daily_fraud_report",
+    "export_fraud_totals",
+)

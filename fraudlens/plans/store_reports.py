@@ -147,3 +147,32 @@ def approx_median_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based median amount per fraud label (rank error 1e-4 n)."""
     return approx_quantiles(detail(spark, data_dir), ["is_fraud"], "transaction_amount",
                             [0.5], ["median_amount"])
+
+
+JOBS = (
+    "fraud_summary",
+    "headline_stats",
+    "class_counts",
+    "class_counts_by_source",
+    "median_amount_by_class",
+    "amount_box_stats",
+    "source_share",
+    "avg_amount_by_source_label",
+    "dataset_profile",
+    "dataset_comparison",
+    "fraud_rate_comparison",
+    "avg_amount_comparison",
+    "metrics_by_dataset",
+    "formatted_dataset_profile",
+    "run_overview",
+    "source_overview",
+    "rebuild_batch_summaries",
+    "fraud_by_processing_day",
+    "processing_time_parts",
+    "enrich_source_average",
+    "stored_summary_totals",
+    "summary_detail_reconciliation",
+    "rerun_batch_audit",
+    "approx_amount_quartiles",
+    "approx_median_by_class",
+)
