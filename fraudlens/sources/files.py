@@ -51,15 +51,23 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_report_tables(tables: dict[str, DataFrame], out_dir: str, run_date: dt.date) -> dict[str, str]:
     """Save each report table under ``<out_dir>/<name>/run_date=<yyyyMMdd>``.
 
-    Writing again for the same date replaces that date only.
+    Each date is its own folder, overwritten whole: writing again for the
+    same date replaces that date, even with no rows, and leaves other dates
+    as they are. Reading ``<out_dir>/<name>`` gives every date.
     """
-    from pyspark.sql import functions as F
-
     stamp = date_stamp(run_date)
     paths = {}
     for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        (df.withColumn("run_date", F.lit(stamp)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
-        paths[name] = f"{path}/run_date={stamp}"
+        path = f"{out_dir.rstrip('/')}/{name}/run_date={stamp}"
+        df.write.mode("overwrite").parquet(path)
+        paths[name] = path
     return paths
+
+
+def read_report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A saved report table across all run dates, ``run_date`` kept as text."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    one = spark.read.option("recursiveFileLookup", True).parquet(path).schema
+    schema = T.StructType([f for f in one.fields if f.name != "run_date"]
+                          + [T.StructField("run_date", T.StringType())])
+    return spark.read.schema(schema).parquet(path)
