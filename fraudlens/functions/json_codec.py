@@ -58,28 +58,30 @@ def variant_kind(v: Column) -> Column:
 # Kind codes used inside the envelope decode; small integers keep the
 # generated code for dozens of fields compact.
 _NUMBER, _TEXT, _NULL, _OTHER = 1, 2, 3, 4
+_NUMBER_KINDS = ", ".join(f"'{k}'" for k in (*_INTEGER_KINDS, *_FLOAT_KINDS))
 
 
-def _kind_code(v: Column) -> Column:
-    k = F.schema_of_variant(v)
+def _kind_code_sql(v: str) -> str:
+    k = f"schema_of_variant({v})"
     return (
-        F.when(v.isNull(), F.lit(None).cast("int"))
-        .when(k.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | k.startswith("DECIMAL"), F.lit(_NUMBER))
-        .when(k == "STRING", F.lit(_TEXT))
-        .when(k == "VOID", F.lit(_NULL))
-        .otherwise(F.lit(_OTHER))
+        f"CASE WHEN {v} IS NULL THEN CAST(NULL AS INT) "
+        f"WHEN {k} IN ({_NUMBER_KINDS}) OR startswith({k}, 'DECIMAL') THEN {_NUMBER} "
+        f"WHEN {k} = 'STRING' THEN {_TEXT} WHEN {k} = 'VOID' THEN {_NULL} ELSE {_OTHER} END"
     )
 
 
-def _typed(v: Column, k: Column, kind: str) -> tuple[Column, Column]:
-    """Return (value, wrong_kind) for variant ``v`` whose kind code is ``k``."""
+def _typed_sql(v: str, k: str, kind: str) -> tuple[str, str]:
+    """SQL for (value, wrong_kind) of variant column ``v`` with kind code ``k``."""
     if kind == "string":
-        return F.when(k == _TEXT, F.variant_get(v, "$", "string")), k.isin(_NUMBER, _OTHER)
-    d = F.when(k == _NUMBER, F.variant_get(v, "$", "double"))
+        return (f"CASE WHEN {k} = {_TEXT} THEN variant_get({v}, '$', 'string') END",
+                f"coalesce({k} IN ({_NUMBER}, {_OTHER}), false)")
+    d = f"CASE WHEN {k} = {_NUMBER} THEN variant_get({v}, '$', 'double') END"
     if kind == "double":
-        return F.when(~F.isnan(d), d), k.isin(_TEXT, _OTHER)
-    integral = (d == F.floor(d)) & (F.abs(d) <= _INT_MAX)
-    return F.when(integral, d.cast("int")), k.isin(_TEXT, _OTHER) | (~F.isnan(d) & ~integral)
+        return (f"CASE WHEN NOT isnan({d}) THEN {d} END",
+                f"coalesce({k} IN ({_TEXT}, {_OTHER}), false)")
+    integral = f"({d} = floor({d}) AND abs({d}) <= {_INT_MAX})"
+    return (f"CASE WHEN {integral} THEN CAST({d} AS INT) END",
+            f"coalesce({k} IN ({_TEXT}, {_OTHER}) OR (NOT isnan({d}) AND NOT {integral}), false)")
 
 
 def decode_envelope(
@@ -97,11 +99,14 @@ def decode_envelope(
     bare ``NaN`` token reads as NULL without marking the message.
 
     The decode runs as staged projections (parse, kind, value) so that each
-    field's kind is computed once per row.
+    field's kind is computed once per row. Expressions are given as SQL text,
+    one call per stage, so building the plan stays cheap for wide envelopes.
     """
     keys = [f.key for f in fields]
-    slots = [f"_f{i}" for i in range(len(fields))]
-    kinds = [f"_k{i}" for i in range(len(fields))]
+    n = len(fields)
+    slots = [f"_f{i}" for i in range(n)]
+    kinds = [f"_k{i}" for i in range(n)]
+    kept = [_quote(c) for c in keep]
     raw = F.from_json(
         value,
         _parse_schema(fields, keys),
@@ -110,25 +115,20 @@ def decode_envelope(
     # Keys such as Amount and amount differ only in case, which Spark's
     # resolver treats as the same name; a positional cast renames them.
     parsed = df.select(*keep, raw.cast(_parse_schema(fields, slots)).alias("_r"))
-    malformed = F.col("_r").isNull() | F.col("_r")[CORRUPT_COLUMN].isNotNull()
-    split = parsed.select(
-        *keep, *[F.when(~malformed, F.col("_r")[s]).alias(s) for s in slots],
-        malformed.alias("is_malformed"),
-    )
-    kinded = split.select(
-        *keep, *slots, *[_kind_code(F.col(s)).alias(k) for s, k in zip(slots, kinds)], "is_malformed"
-    )
-    typed = [_typed(F.col(s), F.col(k), f.kind) for s, k, f in zip(slots, kinds, fields)]
-    values = kinded.select(
-        *keep,
-        *[v.alias(f.column) for (v, _), f in zip(typed, fields)],
+    split = parsed.selectExpr(
+        *kept, f"_r IS NULL OR _r.{CORRUPT_COLUMN} IS NOT NULL AS is_malformed", "_r"
+    ).selectExpr(*kept, *[f"CASE WHEN NOT is_malformed THEN _r.{s} END AS {s}" for s in slots], "is_malformed")
+    kinded = split.selectExpr(*kept, *slots, *[f"{_kind_code_sql(s)} AS {k}" for s, k in zip(slots, kinds)],
+                              "is_malformed")
+    typed = [_typed_sql(s, k, f.kind) for s, k, f in zip(slots, kinds, fields)]
+    values = kinded.selectExpr(
+        *kept,
+        *[f"{v} AS {_quote(f.column)}" for (v, _), f in zip(typed, fields)],
         "is_malformed",
-        F.greatest(*[F.coalesce(bad, F.lit(False)) for _, bad in typed], F.lit(False)).alias("_bad"),
-    )
-    return values.select(
-        *keep, *[f.column for f in fields], "is_malformed",
-        (F.col("is_malformed") | F.col("_bad")).alias("is_corrupt"),
+        "(" + " OR ".join(bad for _, bad in typed) + ") AS _bad",
     )
+    return values.selectExpr(*kept, *[_quote(f.column) for f in fields], "is_malformed",
+                             "is_malformed OR _bad AS is_corrupt")
 
 
 def parse_field_map(value: Column) -> Column:
