@@ -61,24 +61,28 @@ _NUMBER, _TEXT, _NULL, _OTHER = 1, 2, 3, 4
 _NUMBER_KINDS = ", ".join(f"'{k}'" for k in (*_INTEGER_KINDS, *_FLOAT_KINDS))
 
 
-def _kind_code_sql(v: str) -> str:
-    k = f"schema_of_variant({v})"
+def _kind_code_sql(name: str) -> str:
+    """Kind code from a ``schema_of_variant`` type name (NULL when absent)."""
     return (
-        f"CASE WHEN {v} IS NULL THEN CAST(NULL AS INT) "
-        f"WHEN {k} IN ({_NUMBER_KINDS}) OR startswith({k}, 'DECIMAL') THEN {_NUMBER} "
-        f"WHEN {k} = 'STRING' THEN {_TEXT} WHEN {k} = 'VOID' THEN {_NULL} ELSE {_OTHER} END"
+        f"CASE WHEN {name} IS NULL THEN CAST(NULL AS INT) "
+        f"WHEN {name} IN ({_NUMBER_KINDS}) OR startswith({name}, 'DECIMAL') THEN {_NUMBER} "
+        f"WHEN {name} = 'STRING' THEN {_TEXT} WHEN {name} = 'VOID' THEN {_NULL} ELSE {_OTHER} END"
     )
 
 
-def _typed_sql(v: str, k: str, kind: str) -> tuple[str, str]:
-    """SQL for (value, wrong_kind) of variant column ``v`` with kind code ``k``."""
+def _raw_sql(v: str, k: str, kind: str) -> str:
+    """The JSON value as text or double, when its kind fits the field."""
     if kind == "string":
-        return (f"CASE WHEN {k} = {_TEXT} THEN variant_get({v}, '$', 'string') END",
-                f"coalesce({k} IN ({_NUMBER}, {_OTHER}), false)")
-    d = f"CASE WHEN {k} = {_NUMBER} THEN variant_get({v}, '$', 'double') END"
+        return f"CASE WHEN {k} = {_TEXT} THEN variant_get({v}, '$', 'string') END"
+    return f"CASE WHEN {k} = {_NUMBER} THEN variant_get({v}, '$', 'double') END"
+
+
+def _typed_sql(d: str, k: str, kind: str) -> tuple[str, str]:
+    """SQL for (value, wrong_kind) from raw value ``d`` and kind code ``k``."""
+    if kind == "string":
+        return d, f"coalesce({k} IN ({_NUMBER}, {_OTHER}), false)"
     if kind == "double":
-        return (f"CASE WHEN NOT isnan({d}) THEN {d} END",
-                f"coalesce({k} IN ({_TEXT}, {_OTHER}), false)")
+        return f"CASE WHEN NOT isnan({d}) THEN {d} END", f"coalesce({k} IN ({_TEXT}, {_OTHER}), false)"
     integral = f"({d} = floor({d}) AND abs({d}) <= {_INT_MAX})"
     return (f"CASE WHEN {integral} THEN CAST({d} AS INT) END",
             f"coalesce({k} IN ({_TEXT}, {_OTHER}) OR (NOT isnan({d}) AND NOT {integral}), false)")
@@ -98,14 +102,17 @@ def decode_envelope(
     wrong-kind value is NULL; so is every field of a malformed message. The
     bare ``NaN`` token reads as NULL without marking the message.
 
-    The decode runs as staged projections (parse, kind, value) so that each
-    field's kind is computed once per row. Expressions are given as SQL text,
+    The decode runs as staged projections (parse, kind, raw value, typed
+    value) so that each variant function runs once per field and row, which
+    also keeps the generated code small. Expressions are given as SQL text,
     one call per stage, so building the plan stays cheap for wide envelopes.
     """
     keys = [f.key for f in fields]
     n = len(fields)
     slots = [f"_f{i}" for i in range(n)]
+    names = [f"_n{i}" for i in range(n)]
     kinds = [f"_k{i}" for i in range(n)]
+    raws = [f"_d{i}" for i in range(n)]
     kept = [_quote(c) for c in keep]
     raw = F.from_json(
         value,
@@ -118,10 +125,15 @@ def decode_envelope(
     split = parsed.selectExpr(
         *kept, f"_r IS NULL OR _r.{CORRUPT_COLUMN} IS NOT NULL AS is_malformed", "_r"
     ).selectExpr(*kept, *[f"CASE WHEN NOT is_malformed THEN _r.{s} END AS {s}" for s in slots], "is_malformed")
-    kinded = split.selectExpr(*kept, *slots, *[f"{_kind_code_sql(s)} AS {k}" for s, k in zip(slots, kinds)],
+    named = split.selectExpr(*kept, *slots, *[f"schema_of_variant({s}) AS {m}" for s, m in zip(slots, names)],
+                             "is_malformed")
+    kinded = named.selectExpr(*kept, *slots, *[f"{_kind_code_sql(m)} AS {k}" for m, k in zip(names, kinds)],
                               "is_malformed")
-    typed = [_typed_sql(s, k, f.kind) for s, k, f in zip(slots, kinds, fields)]
-    values = kinded.selectExpr(
+    valued = kinded.selectExpr(*kept, *kinds, *[f"{_raw_sql(s, k, f.kind)} AS {d}"
+                                                for s, k, d, f in zip(slots, kinds, raws, fields)],
+                               "is_malformed")
+    typed = [_typed_sql(d, k, f.kind) for d, k, f in zip(raws, kinds, fields)]
+    values = valued.selectExpr(
         *kept,
         *[f"{v} AS {_quote(f.column)}" for (v, _), f in zip(typed, fields)],
         "is_malformed",

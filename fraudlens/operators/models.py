@@ -97,3 +97,42 @@ def auc(scored: DataFrame, label: str, score_col: str = "fraud_score") -> float
     data = scored.select(F.col(score_col).alias("s"), F.col(label).cast("double").alias("y"))
     ev = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", metricName="areaUnderROC")
     return ev.evaluate(data)
+
+
+# Envelope columns the two models read, and how they map to feed columns.
+CARD_INPUTS = {"Time": "Time", **{c: c for c in CARD_COMPONENTS}, "Amount": "card_amount"}
+BANK_INPUTS = {
+    "step": "step", "type": "type", "oldbalanceOrg": "oldbalanceOrg", "newbalanceOrig": "newbalanceOrig",
+    "oldbalanceDest": "oldbalanceDest", "newbalanceDest": "newbalanceDest",
+}
+SCORE_INPUTS = sorted({*CARD_INPUTS.values(), *BANK_INPUTS.values(), "bank_amount", "bank_amount_alias"})
+
+
+def card_view(env: DataFrame) -> DataFrame:
+    """Envelope rows shaped like the card feed."""
+    return env.select("*", *[F.col(src).alias(dst) for dst, src in CARD_INPUTS.items() if dst != src])
+
+
+def bank_view(env: DataFrame) -> DataFrame:
+    """Envelope rows shaped like the bank feed; the amount may come under its second name."""
+    return env.withColumn("amount", F.coalesce(F.col("bank_amount"), F.col("bank_amount_alias")))
+
+
+def message_scorer(card_model: PipelineModel, bank_model: PipelineModel, card_tag: str,
+                   bank_tag: str):
+    """A function adding ``fraud_score`` to canonical rows that carry envelope columns.
+
+    Card rows are scored by the card model and bank rows by the bank model;
+    rows of any other source get NULL.
+    """
+    def apply(rows: DataFrame) -> DataFrame:
+        base = rows.columns
+        src = F.col("data_source")
+        card, _ = card_features(card_view(rows.where(src == card_tag)))
+        bank, _ = bank_features(bank_view(rows.where(src == bank_tag)))
+        other = rows.where(src.isNull() | ~src.isin(card_tag, bank_tag)).withColumn(
+            "fraud_score", F.lit(None).cast("double"))
+        return (score(card_model, card).select(*base, "fraud_score")
+                .unionByName(score(bank_model, bank).select(*base, "fraud_score"))
+                .unionByName(other.select(*base, "fraud_score")))
+    return apply

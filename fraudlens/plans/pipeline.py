@@ -142,6 +142,42 @@ def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.fraud_summary(store.detail())
 
 
+def train_message_scorer(messages: DataFrame, seed: int = SAMPLE_SEED):
+    """Fit the card and bank models on the labelled messages of a log."""
+    from fraudlens.operators.models import (SCORE_INPUTS, bank_features, bank_view, card_features,
+                                            card_view, message_scorer, train_scorer)
+    from fraudlens.operators.standardize import parse_messages
+    from fraudlens.schemas import STANDARDIZE_COLUMNS
+
+    env = parse_messages(messages, sorted({*STANDARDIZE_COLUMNS, *SCORE_INPUTS}), keep=())
+    env = env.where(~F.col("is_corrupt")).persist()
+    card, card_cols = card_features(card_view(env.where(
+        (F.col("data_source") == CARD_FEED.data_source) & F.col("Class").isNotNull())))
+    bank, bank_cols = bank_features(bank_view(env.where(
+        (F.col("data_source") == BANK_FEED.data_source) & F.col("isFraud").isNotNull())))
+    card_model = train_scorer(card, card_cols, "Class", seed=seed)
+    bank_model = train_scorer(bank, bank_cols, "isFraud", seed=seed)
+    env.unpersist()
+    return message_scorer(card_model, bank_model, CARD_FEED.data_source, BANK_FEED.data_source)
+
+
+def score_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the message log with a fraud score on every row; return the
+    summaries, whose ``avg_fraud_score`` is the mean per batch, label and source.
+
+    The scores come from card and bank models fitted on the log's own labels.
+    """
+    from fraudlens.operators.models import SCORE_INPUTS
+
+    log = read_table(spark, data_dir, "message_log")
+    scorer = train_message_scorer(log)
+    work = new_work_dir(spark, "scored-ingest")
+    stream = read_message_log(spark, data_dir, streaming=True, file_name=MESSAGE_LOG_FILE)
+    store = ingest_log(stream, f"{work}/store", f"{work}/checkpoint", reset=True,
+                       scorer=scorer, score_inputs=SCORE_INPUTS)
+    return store.summary()
+
+
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per label and source over the message log as a stream."""
     work = new_work_dir(spark, "running-totals")
@@ -223,4 +259,5 @@ JOBS = (
     "stream_console_preview",
     "daily_fraud_report",
     "export_fraud_totals",
+    "score_batch_summaries",
 )

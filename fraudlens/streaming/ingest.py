@@ -11,17 +11,18 @@ wrote before instead of adding to it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from fraudlens.operators.aggregates import batch_summary
 from fraudlens.operators.ids import assign_ids
-from fraudlens.operators.standardize import MESSAGE_KEYS, standardize_messages
+from fraudlens.operators.standardize import MESSAGE_KEYS, parse_messages, standardize
+from fraudlens.schemas import STANDARDIZE_COLUMNS
 from fraudlens.sources.store import ParquetStore, detail_columns
 
 # Orders rows for id assignment: message identity first, then content, so
@@ -29,12 +30,16 @@ from fraudlens.sources.store import ParquetStore, detail_columns
 ID_ORDER = MESSAGE_KEYS + ["transaction_time", "transaction_amount", "is_fraud", "data_source"]
 
 
-def standardize_stream(messages: DataFrame) -> DataFrame:
+def standardize_stream(messages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Canonical rows from a (streaming) message frame, keeping message identity.
 
-    The processing time is one value per micro-batch.
+    ``extra`` envelope columns are carried along, for scoring. The processing
+    time is one value per micro-batch.
     """
-    return standardize_messages(messages, keep=MESSAGE_KEYS)
+    extra = list(dict.fromkeys(extra))
+    fields = list(dict.fromkeys([*STANDARDIZE_COLUMNS, *extra]))
+    env = parse_messages(messages, fields, keep=MESSAGE_KEYS)
+    return standardize(env, keep=[*MESSAGE_KEYS, *extra])
 
 
 def run_id_for(spark: SparkSession, checkpoint: str) -> str:
@@ -58,7 +63,7 @@ class BatchWriter:
 
     store: ParquetStore
     run: str
-    score: Callable[[DataFrame], Column] | None = None
+    scorer: Callable[[DataFrame], DataFrame] | None = None
     on_detail_written: Callable[[int], None] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,16 +72,14 @@ class BatchWriter:
         try:
             if batch.isEmpty():
                 return
-            rows = batch
-            if self.score is not None:
-                rows = rows.withColumn("fraud_score", self.score(rows).cast("double"))
+            rows = batch if self.scorer is None else self.scorer(batch)
             rows = rows.persist()
             cached.append(rows)
             n = rows.count()
             last_detail, last_summary = self.store.last_ids(self.run, batch_id)
             order = [c for c in ID_ORDER if c in rows.columns]
             detail = detail_columns(assign_ids(rows, last_detail, order))
-            score_col = "fraud_score" if self.score is not None else None
+            score_col = "fraud_score" if self.scorer is not None else None
             summary = batch_summary(rows, score_col).withColumn(
                 "batch_id", F.lit(batch_id).cast("long")
             ).withColumn(
@@ -99,19 +102,21 @@ class BatchWriter:
 
 def ingest(messages: DataFrame, store: ParquetStore, checkpoint: str, *,
            available_now: bool = True, processing_time: str | None = None,
-           score: Callable[[DataFrame], Column] | None = None,
+           scorer: Callable[[DataFrame], DataFrame] | None = None,
+           score_inputs: Sequence[str] = (),
            console: bool = False, query_name: str | None = None) -> StreamingQuery:
     """Start the ingest stream from a streaming message frame.
 
     With ``available_now`` (the default) the query drains the backlog in
     micro-batches and stops; otherwise it runs on ``processing_time``.
-    ``console`` starts a second query printing each batch, with its own
-    checkpoint.
+    ``scorer`` adds ``fraud_score`` to each batch from the canonical columns
+    and the ``score_inputs`` envelope columns. ``console`` starts a second
+    query printing each batch, with its own checkpoint.
     """
     spark = messages.sparkSession
-    canonical = standardize_stream(messages)
+    canonical = standardize_stream(messages, score_inputs)
     run = run_id_for(spark, checkpoint)
-    writer = canonical.writeStream.foreachBatch(BatchWriter(store, run, score)).option(
+    writer = canonical.writeStream.foreachBatch(BatchWriter(store, run, scorer)).option(
         "checkpointLocation", f"{checkpoint.rstrip('/')}/store")
     if query_name:
         writer = writer.queryName(query_name)
@@ -119,7 +124,8 @@ def ingest(messages: DataFrame, store: ParquetStore, checkpoint: str, *,
         processingTime=processing_time or "10 seconds")
     query = writer.start()
     if console:
-        console_preview(canonical, f"{checkpoint.rstrip('/')}/console", available_now=available_now)
+        console_preview(standardize_stream(messages), f"{checkpoint.rstrip('/')}/console",
+                        available_now=available_now)
     return query
 
 
