@@ -23,3 +23,12 @@ def test_dense_unique_and_stable(spark):
 def test_empty_input(spark):
     df = spark.range(0).select(F.col("id").alias("o"))
     assert assign_ids(df, 5).count() == 0
+
+
+def test_many_copies_expand_in_chunks(spark):
+    hot = spark.range(3000).select(F.lit(7).alias("p"), F.lit(1).alias("o"))
+    rest = spark.range(500).select((F.col("id") % 5).alias("p"), F.col("id").alias("o"))
+    df = hot.unionByName(rest)
+    out = assign_ids(df, 10, ["p", "o"], copies_per_chunk=128).collect()
+    assert sorted(r.id for r in out) == list(range(11, 11 + 3500))
+    assert sum(1 for r in out if (r.p, r.o) == (7, 1)) == 3000
