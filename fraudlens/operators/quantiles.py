@@ -5,8 +5,9 @@ one aggregation buffer, so one large group (one label of one source can hold a
 third of all rows) would land whole in one task. ``exact_quantiles`` instead
 selects order statistics with a distributed sort:
 
-1. range-partition the (group, value) pairs, which splits even a huge group
-   over many tasks;
+1. range-partition the (group, value) pairs, with a random tie-breaker, which
+   splits even a huge group, or a value repeated in most of its rows, over
+   many tasks;
 2. count the rows of each group in each partition (a tiny table) and turn the
    counts into each partition's first rank within its group;
 3. find which partition holds each needed rank, keep only those partitions'
@@ -59,8 +60,13 @@ def exact_quantiles(
     values = df.select(*g, F.col(value_col).cast("double").alias(_VALUE)).where(
         F.col(_VALUE).isNotNull()
     )
-    ranged = values.repartitionByRange(nparts, *g, _VALUE).withColumn(
-        _PART, F.spark_partition_id()
+    # The random tie-breaker spreads a value repeated in a third of the rows
+    # over many partitions; ties are interchangeable for order statistics.
+    ranged = (
+        values.withColumn("_qtie", F.rand(seed=17))
+        .repartitionByRange(nparts, *g, _VALUE, "_qtie")
+        .withColumn(_PART, F.spark_partition_id())
+        .drop("_qtie")
     )
 
     counts = ranged.groupBy(_PART, *g).agg(F.count(F.lit(1)).alias("_cnt"))
