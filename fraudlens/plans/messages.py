@@ -8,7 +8,7 @@ from fraudlens.operators import audits
 from fraudlens.operators.aggregates import fraud_summary
 from fraudlens.operators.standardize import parse_messages as parse
 from fraudlens.operators.standardize import standardize_messages as standardize
-from fraudlens.sources.tables import read_table
+from fraudlens.sources.tables import new_work_dir, read_table
 
 MESSAGE_LOG = "message_log"
 
@@ -32,9 +32,16 @@ def message_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_summary(standardize(message_log(spark, data_dir), keep=()))
 
 
+def quarantine(messages: DataFrame, out_path: str) -> DataFrame:
+    """Write the messages that could not be read cleanly, with the reason, to
+    their own Parquet folder, apart from the stored transactions; return them."""
+    audits.quarantine_bad_messages(messages).write.mode("append").parquet(out_path)
+    return messages.sparkSession.read.parquet(out_path)
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that could not be read cleanly, with the reason."""
-    return audits.quarantine_bad_messages(message_log(spark, data_dir))
+    """Messages that could not be read cleanly, written to a quarantine folder."""
+    return quarantine(message_log(spark, data_dir), f"{new_work_dir(spark, 'quarantine')}/messages")
 
 
 def replayed_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
