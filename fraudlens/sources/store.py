@@ -128,6 +128,18 @@ class ParquetStore:
             self.ledger_path)
 
 
+def query_store(store: ParquetStore, sql: str) -> DataFrame:
+    """Run Spark SQL over the store's committed tables.
+
+    The tables are visible to the query as ``transactions`` and
+    ``transaction_summary``; filters and aggregates in ``sql`` are planned
+    against the Parquet scans like any other query.
+    """
+    store.detail().createOrReplaceTempView("transactions")
+    store.summary().createOrReplaceTempView("transaction_summary")
+    return store.spark.sql(sql)
+
+
 def detail_columns(rows: DataFrame) -> DataFrame:
     """Canonical rows (plus ``id``) padded with the detail table's other columns as NULL."""
     present = set(rows.columns)

@@ -138,6 +138,33 @@ def console_preview(canonical: DataFrame, checkpoint: str, *, available_now: boo
     return w.start()
 
 
+def fan_out(canonical: DataFrame, sinks: dict[str, Callable[[DataFrame, int], None]], checkpoint: str,
+            *, available_now: bool = True) -> list[StreamingQuery]:
+    """Start one query per sink over the same stream definition.
+
+    Each query has its own checkpoint under ``checkpoint`` and reads the
+    source on its own, so one sink falling behind does not hold back another.
+    """
+    queries = []
+    for name, handler in sinks.items():
+        w = (canonical.writeStream.foreachBatch(handler).queryName(name)
+             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
+        w = w.trigger(availableNow=True) if available_now else w
+        queries.append(w.start())
+    return queries
+
+
+def await_any(spark: SparkSession, timeout_s: float | None = None) -> None:
+    """Block until any active stream of the session ends; raise its error."""
+    if timeout_s is None:
+        spark.streams.awaitAnyTermination()
+    else:
+        spark.streams.awaitAnyTermination(int(timeout_s))
+    for q in spark.streams.active:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if any."""
     query.awaitTermination()

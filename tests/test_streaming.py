@@ -121,3 +121,33 @@ def test_running_totals_survive_restart(spark, scratch, landed):
     assert got.keys() == want.keys()
     for k, (c, s) in want.items():
         assert got[k][0] == c and got[k][1] == pytest.approx(s)
+
+
+def test_fan_out_feeds_every_sink(spark, scratch, landed):
+    from fraudlens.streaming.ingest import fan_out
+
+    folder, _ = landed
+    seen = {"a": 0, "b": 0}
+
+    def counter(name):
+        def handle(df, batch_id):
+            seen[name] += df.count()
+        return handle
+
+    qs = fan_out(standardize_stream(_stream(spark, folder)), {"a": counter("a"), "b": counter("b")},
+                 os.path.join(scratch, "ckpt"))
+    for q in qs:
+        drain(q)
+    n = read_message_log(spark, folder).count()
+    assert seen == {"a": n, "b": n}
+
+
+def test_query_store_sql(spark, scratch, landed):
+    from fraudlens.sources.store import query_store
+
+    folder, _ = landed
+    store = ParquetStore(spark, os.path.join(scratch, "store"))
+    store.reset()
+    drain(ingest(_stream(spark, folder), store, os.path.join(scratch, "ckpt")))
+    got = query_store(store, "SELECT count(*) AS n FROM transactions WHERE is_fraud = 0").first().n
+    assert got == store.detail().where("is_fraud = 0").count()
