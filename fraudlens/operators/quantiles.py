@@ -16,6 +16,10 @@ selects order statistics with a distributed sort:
 Both branches read the same range exchange, which Spark reuses, so the counts
 and the numbering see identical partitions. Only the partitions that hold a
 needed rank are numbered, and no task ever holds more than one partition.
+
+When a first, cheap count shows that no group has more than
+``in_memory_limit`` values, Spark's ``percentile`` is used instead: one
+aggregation whose per-group buffer is then bounded by that limit.
 """
 
 from __future__ import annotations
@@ -37,6 +41,9 @@ def _positions(n: Column, p: float) -> tuple[Column, Column, Column]:
     return lo, hi, pos - lo
 
 
+IN_MEMORY_LIMIT = 500_000
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -44,6 +51,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     partitions: int | None = None,
+    in_memory_limit: int = IN_MEMORY_LIMIT,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value_col`` per group.
 
@@ -55,11 +63,26 @@ def exact_quantiles(
     if len(probs) != len(names):
         raise ValueError("one name per probability")
     g = list(group_cols)
-    spark = df.sparkSession
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(*g, F.col(value_col).cast("double").alias(_VALUE)).where(
         F.col(_VALUE).isNotNull()
     )
+    biggest = values.groupBy(*g).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).first()[0] or 0
+    if biggest <= in_memory_limit:
+        return _small_group_quantiles(values, g, probs, names)
+    return _distributed_quantiles(values, g, probs, names, partitions)
+
+
+def _small_group_quantiles(values: DataFrame, g: list[str], probs: Sequence[float],
+                           names: Sequence[str]) -> DataFrame:
+    q = F.percentile(F.col(_VALUE), [float(p) for p in probs])
+    out = values.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return out.select(*g, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def _distributed_quantiles(values: DataFrame, g: list[str], probs: Sequence[float],
+                           names: Sequence[str], partitions: int | None) -> DataFrame:
+    spark = values.sparkSession
+    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The random tie-breaker spreads a value repeated in a third of the rows
     # over many partitions; ties are interchangeable for order statistics.
     ranged = (

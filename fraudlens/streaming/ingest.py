@@ -11,6 +11,7 @@ wrote before instead of adding to it.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -72,7 +73,10 @@ class BatchWriter:
         try:
             if batch.isEmpty():
                 return
-            rows = batch if self.scorer is None else self.scorer(batch)
+            # One processing time for the whole batch, detail and summary alike.
+            ts = datetime.now(timezone.utc)
+            rows = batch.withColumn("processed_timestamp", F.lit(ts).cast("timestamp"))
+            rows = rows if self.scorer is None else self.scorer(rows)
             rows = rows.persist()
             cached.append(rows)
             n = rows.count()
@@ -82,11 +86,7 @@ class BatchWriter:
             score_col = "fraud_score" if self.scorer is not None else None
             summary = batch_summary(rows, score_col).withColumn(
                 "batch_id", F.lit(batch_id).cast("long")
-            ).withColumn(
-                "processed_timestamp", F.lit(None).cast("timestamp")
-            )
-            ts = rows.agg(F.max("processed_timestamp")).first()[0]
-            summary = summary.withColumn("processed_timestamp", F.lit(ts).cast("timestamp")).persist()
+            ).withColumn("processed_timestamp", F.lit(ts).cast("timestamp")).persist()
             cached.append(summary)
             k = summary.count()
             summary = assign_ids(summary, last_summary, ["is_fraud", "data_source"])
