@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import audits
 from fraudlens.operators.aggregates import fraud_summary
+from fraudlens.operators.partitioning import spread
 from fraudlens.operators.standardize import parse_messages as parse
 from fraudlens.operators.standardize import standardize_messages as standardize
 from fraudlens.sources.tables import new_work_dir, read_table
@@ -14,7 +15,8 @@ MESSAGE_LOG = "message_log"
 
 
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MESSAGE_LOG)
+    """The message log, spread over the cluster's cores for decoding."""
+    return spread(read_table(spark, data_dir, MESSAGE_LOG))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.models import bank_features, card_features, held_out, score, train_scorer
+from fraudlens.operators.partitioning import spread
 from fraudlens.sources.tables import read_table
 
 
 def _distinct_records(df: DataFrame) -> DataFrame:
     # Rows sharing a source key are copies of one record.
-    return df.dropDuplicates(["source_key"])
+    return spread(df.dropDuplicates(["source_key"]))
 
 
 def card_fraud_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from fraudlens.operators import aggregates as agg
 from fraudlens.operators.ids import assign_ids
+from fraudlens.operators.partitioning import spread
 from fraudlens.operators.sampling import capped_sample
 from fraudlens.operators.standardize import encode_messages, standardize_messages, union_feeds
 from fraudlens.schemas import BANK_FEED, CARD_FEED, FeedSpec
@@ -64,7 +65,8 @@ def publish_bank_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def wire_round_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both whole extracts through the message format and back, then summarised."""
     msgs = union_feeds(*[
-        feed_messages(read_table(spark, data_dir, s.feed_table), s, sample=False) for s in (CARD_FEED, BANK_FEED)
+        feed_messages(spread(read_table(spark, data_dir, s.feed_table)), s, sample=False)
+        for s in (CARD_FEED, BANK_FEED)
     ])
     return agg.fraud_summary(standardize_messages(msgs, keep=()))
 
@@ -119,13 +121,13 @@ def backfill_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a store's detail table from the whole message log."""
     store = ParquetStore(spark, f"{new_work_dir(spark, 'backfill')}/store")
     store.reset()
-    return backfill(read_table(spark, data_dir, "message_log"), store)
+    return backfill(spread(read_table(spark, data_dir, "message_log")), store)
 
 
 def assign_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised messages numbered after the largest stored id."""
     last = read_table(spark, data_dir, "txn_detail").agg(F.max("id")).first()[0] or 0
-    rows = standardize_messages(read_table(spark, data_dir, "message_log"))
+    rows = standardize_messages(spread(read_table(spark, data_dir, "message_log")))
     ids = assign_ids(rows, int(last), ["partition_no", "msg_offset"])
     return ids.select("id", "partition_no", "msg_offset", "transaction_time", "transaction_amount",
                       "is_fraud", "data_source")
@@ -169,7 +171,7 @@ def score_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from fraudlens.operators.models import SCORE_INPUTS
 
-    log = read_table(spark, data_dir, "message_log")
+    log = spread(read_table(spark, data_dir, "message_log"))
     scorer = train_message_scorer(log)
     work = new_work_dir(spark, "scored-ingest")
     stream = read_message_log(spark, data_dir, streaming=True, file_name=MESSAGE_LOG_FILE)
