@@ -328,3 +328,55 @@ def label_rate(df: DataFrame, label_col: str) -> DataFrame:
     """Rows, rows whose label is 1, and their percentage over every row."""
     out = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label_col) == 1).alias("fraud_count"))
     return out.select("n", "fraud_count", percent(F.col("fraud_count"), F.col("n")).alias("fraud_rate_pct"))
+
+
+def fraud_by_type(bank: DataFrame, type_col: str = "type", label_col: str = "isFraud",
+                  amount_col: str = "amount") -> DataFrame:
+    """Bank rows, fraud count and rate and amount per transaction type.
+
+    The type is trimmed and upper-cased, since the extract spells it
+    inconsistently; a missing type is its own group.
+    """
+    kind = F.upper(F.trim(F.col(type_col))).alias("transaction_type")
+    out = bank.groupBy(kind).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(label_col) == 1).alias("fraud_count"),
+        F.sum(amount_col).alias("total_amount"),
+    )
+    return out.select("transaction_type", "n", "fraud_count",
+                      percent(F.col("fraud_count"), F.col("n")).alias("fraud_rate_pct"), "total_amount")
+
+
+def fraud_by_processing_hour(tx: DataFrame) -> DataFrame:
+    """Rows, fraud count and amount per UTC processing hour of day and source."""
+    from fraudlens.functions.columns import utc_hour
+
+    return tx.groupBy(utc_hour(F.col("processed_timestamp")).alias("processed_hour"), "data_source").agg(
+        F.count(F.lit(1)).alias("n"), _fraud_rows().alias("fraud_count"), F.sum(AMOUNT).alias("total_amount"),
+    )
+
+
+def top_recipients(bank: DataFrame, k: int = 20, recipient_col: str = "nameDest",
+                   amount_col: str = "amount", label_col: str = "isFraud") -> DataFrame:
+    """The ``k`` recipients with the most bank rows, with their share of rows and amount.
+
+    Rows are counted per recipient with a map-side combine, so a merchant
+    receiving a large share of all traffic costs no more than any other; only
+    the per-recipient totals are ranked, as a top-k. Ties in row count go to
+    the smaller name. Rows without a recipient are not ranked.
+    """
+    per = bank.where(F.col(recipient_col).isNotNull()).groupBy(recipient_col).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(label_col) == 1).alias("fraud_count"),
+        F.sum(amount_col).alias("total_amount"),
+    )
+    # Whole-table totals as scalar subqueries: one value each, no join.
+    total_rows = bank.select(F.count(F.lit(1))).scalar()
+    total_amount = bank.select(F.sum(amount_col)).scalar()
+    top = per.orderBy(F.col("n").desc(), F.col(recipient_col).asc()).limit(k)
+    return top.select(
+        F.col(recipient_col).alias("recipient"), "n",
+        percent(F.col("n"), total_rows).alias("row_share_pct"),
+        "total_amount", percent(F.col("total_amount"), total_amount).alias("amount_share_pct"),
+        "fraud_count",
+    ).orderBy(F.col("n").desc(), F.col("recipient").asc())

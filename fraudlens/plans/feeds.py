@@ -64,6 +64,20 @@ def card_head_fraud_rate(spark: SparkSession, data_dir: str, limit: int = HEAD_R
     return label_rate(head_rows(card, limit, ["source_key"]), CARD_FEED.label_column)
 
 
+def fraud_by_transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank rows, fraud count and rate per normalised transaction type."""
+    from fraudlens.operators.aggregates import fraud_by_type
+
+    return fraud_by_type(read_table(spark, data_dir, "bank_feed"))
+
+
+def top_recipient_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The 20 bank recipients with the most rows, with their share of traffic."""
+    from fraudlens.operators.aggregates import top_recipients
+
+    return top_recipients(read_table(spark, data_dir, "bank_feed"), k)
+
+
 def feed_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of each raw extract."""
     return union_feeds(*[audits.column_nulls(read_table(spark, data_dir, t), t) for t in FEED_TABLES])
@@ -81,4 +95,6 @@ JOBS = (
     "card_head_fraud_rate",
     "feed_column_nulls",
     "feed_repeat_audit",
+    "fraud_by_transaction_type",
+    "top_recipient_share",
 )

@@ -108,6 +108,11 @@ def fraud_by_processing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.fraud_by_processing_day(detail(spark, data_dir))
 
 
+def hourly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, fraud count and amount per UTC processing hour and source."""
+    return agg.fraud_by_processing_hour(detail(spark, data_dir))
+
+
 def processing_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row's UTC processing hour and day of month."""
     return enrich.processing_time_parts(detail(spark, data_dir)).select(
@@ -168,6 +173,7 @@ JOBS = (
     "source_overview",
     "rebuild_batch_summaries",
     "fraud_by_processing_day",
+    "hourly_fraud_trend",
     "processing_time_parts",
     "enrich_source_average",
     "stored_summary_totals",
