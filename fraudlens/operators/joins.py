@@ -30,10 +30,3 @@ def join_small(big: DataFrame, small: DataFrame, on: Column, how: str = "inner",
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
-
-def null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Equality on every column, NULL matching NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond

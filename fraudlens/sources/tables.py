@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,11 +57,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/fraudlens/{name}-{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

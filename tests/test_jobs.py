@@ -141,3 +141,29 @@ def test_model_quality_on_held_out_rows(spark, job, table, label, floor):
     a = {x.source_key: x.fraud_score for x in scores.collect()}
     b = {x.source_key: x.fraud_score for x in again.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_daily_run_counts_follow_sample_rule(spark):
+    d = data_dir("sf0.01")
+    want = {"kaggle_fraud": sample_size(_feed(spark, "card_feed").count()),
+            "bank_sim": sample_size(_feed(spark, "bank_feed").count())}
+    for _ in range(2):
+        out = pipeline.ingest_and_report(spark, d)
+        got = {r.data_source: r.n for r in out.groupBy("data_source")
+               .agg(F.sum("transaction_count").alias("n")).collect()}
+        assert got == want
+
+
+def test_published_card_labels_arrive_as_integers(spark, scratch):
+    # A card row labelled fraud, published and read back through the stream.
+    from fraudlens.sources.messages import read_message_folder
+    from fraudlens.streaming.ingest import drain, ingest
+
+    card = _feed(spark, "card_feed", "odd").where("Class = 1").limit(3)
+    folder = os.path.join(scratch, "msgs")
+    pipeline.publish_feed(card, CARD_FEED, folder)
+    store = ParquetStore(spark, os.path.join(scratch, "store"))
+    store.reset()
+    drain(ingest(read_message_folder(spark, folder, streaming=True), store, os.path.join(scratch, "ckpt")))
+    labels = [r.is_fraud for r in store.detail().collect()]
+    assert labels and set(labels) == {1}
