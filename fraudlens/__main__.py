@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from fraudlens.plans.catalog import jobs
+from fraudlens.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -29,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.data_dir:
         ap.error("give the data folder")
-    spark = SparkSession.builder.appName(f"fraudlens-{args.job}").getOrCreate()
+    spark = build_session(f"fraudlens-{args.job}")
     df = catalog[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
