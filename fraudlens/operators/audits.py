@@ -13,12 +13,22 @@ from fraudlens.operators.standardize import parse_messages
 CONTENT = ["transaction_time", "transaction_amount", "is_fraud", "data_source"]
 
 
-def _row_hashes(cols: Sequence[str]) -> tuple[Column, Column]:
+def _row_hashes(cols: Sequence[str | Column]) -> tuple[Column, Column]:
     """Two independent 64-bit hashes of a row; NULL differs from every value."""
-    parts = [F.col(c) for c in cols] + [F.col(c).isNull() for c in cols]
+    values = [F.col(c) if isinstance(c, str) else c for c in cols]
+    parts = [F.struct(*values), F.array(*[v.isNull() for v in values])]
     return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit("second"), *parts)
 
 
+def _grouping_form(df: DataFrame) -> list[Column]:
+    """Columns as grouping compares them: -0.0 and 0.0 are one value."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        out.append((c + F.lit(0.0)).cast(f.dataType) if f.dataType.typeName() in ("double", "float") else c)
+    return out
+
+
 def rerun_batch_audit(tx: DataFrame, content: Sequence[str] = CONTENT) -> DataFrame:
     """Stored batches whose content repeats an earlier batch.
 
@@ -114,15 +124,30 @@ def column_nulls(df: DataFrame, table: str) -> DataFrame:
 
 
 def repeat_audit(df: DataFrame, table: str, key: str = "source_key") -> DataFrame:
-    """Rows, distinct rows (NULL equal to NULL), repeats, and repeated keys."""
-    distinct = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-    per_key = distinct.groupBy(key).agg(F.sum("_c").alias("_k"), F.count(F.lit(1)).alias("_d"))
-    totals = per_key.agg(
-        F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum("_d"), F.lit(0)).cast("long").alias("distinct_rows"),
-        F.count_if(F.col("_k") > 1).alias("keys_repeated"),
+    """Rows, distinct rows (NULL equal to NULL), repeats, and repeated keys.
+
+    Rows are first grouped by a 128-bit hash of the whole row, so only a few
+    bytes per row cross the network. Hashes seen once are distinct rows for
+    certain; only rows whose hash repeats are grouped again by their full
+    content, so a hash collision can never merge two different rows.
+    """
+    cols = [f"`{c}`" for c in df.columns]
+    h1, h2 = _row_hashes(_grouping_form(df))
+    hashed = df.select("*", h1.alias("_h1"), h2.alias("_h2"))
+    per_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
+    repeated = per_hash.where("_c > 1").select("_h1", "_h2")
+    candidates = hashed.join(repeated, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    repeated_distinct = candidates.groupBy(*[F.col(c) for c in cols]).count().select(
+        F.count(F.lit(1)).alias("n")).scalar()
+    totals = per_hash.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("rows"),
+        F.count_if(F.col("_c") == 1).alias("_single"),
     )
+    keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).where("_k > 1").select(
+        F.count(F.lit(1)).alias("n")).scalar()
     return totals.select(
-        F.lit(table).alias("feed_table"), "rows", "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "keys_repeated",
+        F.lit(table).alias("feed_table"), "rows",
+        (F.col("_single") + repeated_distinct).alias("distinct_rows"),
+        (F.col("rows") - F.col("_single") - repeated_distinct).alias("repeated_rows"),
+        keys.alias("keys_repeated"),
     )
