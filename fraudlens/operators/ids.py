@@ -36,11 +36,16 @@ def default_buckets(df: DataFrame) -> int:
 
 def assign_ids(df: DataFrame, start: int, order_cols: Sequence[str] | None = None,
                id_col: str = "id", buckets: int | None = None,
-               copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+               copies_per_chunk: int = COPIES_PER_CHUNK, unique_order: bool = False) -> DataFrame:
     """Add ``id_col`` holding start+1 .. start+k for the k rows of ``df``.
 
     ``order_cols`` decide which row gets which id (default: every column).
+    With ``unique_order`` the caller promises that no two rows share the
+    ordering columns (such as a message's topic, partition and offset); rows
+    are then numbered where they are hashed, with a single shuffle.
     """
+    if unique_order:
+        return _assign_unique(df, start, list(order_cols or df.columns), id_col, buckets or default_buckets(df))
     cols = list(df.columns)
     order = list(order_cols) if order_cols else cols
     order += [c for c in cols if c not in order]
@@ -74,3 +79,18 @@ def assign_ids(df: DataFrame, start: int, order_cols: Sequence[str] | None = Non
     )
     out = expanded.withColumn(id_col, (F.col("_first") + F.col("_c") * chunk + F.col("_j")).cast("long"))
     return out.select(*quoted, id_col)
+
+
+def _assign_unique(df: DataFrame, start: int, order: list[str], id_col: str, nb: int) -> DataFrame:
+    keyed = df.withColumn("_idb", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in order]), F.lit(nb)))
+    sizes = keyed.groupBy("_idb").agg(F.count(F.lit(1)).alias("_n"))
+    # At most ``nb`` rows, bounded above: the running sum over them is small.
+    earlier = Window.orderBy("_idb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("_idb").alias("_ob"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
+    )
+    within = Window.partitionBy("_idb").orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in order])
+    numbered = keyed.withColumn("_rn", F.row_number().over(within))
+    joined = join_small(numbered, offsets, F.col("_idb") == F.col("_ob"), "inner")
+    return joined.withColumn(id_col, (F.lit(int(start)) + F.col("_off") + F.col("_rn")).cast("long")).drop(
+        "_idb", "_ob", "_off", "_rn")

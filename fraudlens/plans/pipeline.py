@@ -29,6 +29,8 @@ from fraudlens.streaming.totals import write_running_totals
 
 SAMPLE_CAP, SAMPLE_FRACTION, SAMPLE_SEED = 1000, 0.1, 42
 MESSAGE_LOG_FILE = "message_log.parquet"
+# A message log holds each (topic, partition, offset) once.
+MESSAGE_IDENTITY = ["topic", "partition_no", "msg_offset"]
 
 
 # --- publishing -----------------------------------------------------------
@@ -106,11 +108,10 @@ def backfill(messages: DataFrame, store: ParquetStore) -> DataFrame:
     Every message becomes one row, republished copies included. Ids run from
     1; the table is replaced, so running again gives the same rows.
     """
-    rows = standardize_messages(messages).persist()
+    rows = standardize_messages(messages, keep=MESSAGE_IDENTITY).persist()
     try:
         n = rows.count()
-        ids = assign_ids(rows, 0, ["partition_no", "msg_offset", "transaction_time",
-                                   "transaction_amount", "is_fraud", "data_source"])
+        ids = assign_ids(rows, 0, MESSAGE_IDENTITY, unique_order=True)
         store.replace_detail(detail_columns(ids), f"backfill-{uuid.uuid4().hex}", 1, n)
     finally:
         rows.unpersist()
@@ -127,8 +128,8 @@ def backfill_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised messages numbered after the largest stored id."""
     last = read_table(spark, data_dir, "txn_detail").agg(F.max("id")).first()[0] or 0
-    rows = standardize_messages(spread(read_table(spark, data_dir, "message_log")))
-    ids = assign_ids(rows, int(last), ["partition_no", "msg_offset"])
+    rows = standardize_messages(spread(read_table(spark, data_dir, "message_log")), keep=MESSAGE_IDENTITY)
+    ids = assign_ids(rows, int(last), MESSAGE_IDENTITY, unique_order=True)
     return ids.select("id", "partition_no", "msg_offset", "transaction_time", "transaction_amount",
                       "is_fraud", "data_source")
 

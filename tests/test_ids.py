@@ -32,3 +32,11 @@ def test_many_copies_expand_in_chunks(spark):
     out = assign_ids(df, 10, ["p", "o"], copies_per_chunk=128).collect()
     assert sorted(r.id for r in out) == list(range(11, 11 + 3500))
     assert sum(1 for r in out if (r.p, r.o) == (7, 1)) == 3000
+
+
+def test_unique_order_path(spark):
+    df = spark.range(3000).select((F.col("id") % 7).alias("p"), F.col("id").alias("o"), (F.col("id") % 3).alias("v"))
+    a = assign_ids(df.repartition(4), 99, ["p", "o"], unique_order=True)
+    b = assign_ids(df.repartition(9), 99, ["p", "o"], unique_order=True)
+    assert sorted(r.id for r in a.collect()) == list(range(100, 3100))
+    assert _triples(a) == _triples(b)
