@@ -24,7 +24,7 @@ def jobs() -> dict[str, Job]:
     return out
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """DuckDB SQL stating what job ``name`` returns, where it can be stated."""
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None

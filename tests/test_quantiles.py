@@ -1,4 +1,4 @@
-"""Distributed exact quantiles against a brute-force reference."""
+"""Distributed exact quantiles against a brute-force computation."""
 
 import random
 
