@@ -152,8 +152,8 @@ def train_message_scorer(messages: DataFrame, seed: int = SAMPLE_SEED):
     from fraudlens.operators.standardize import parse_messages
     from fraudlens.schemas import STANDARDIZE_COLUMNS
 
-    env = parse_messages(messages, sorted({*STANDARDIZE_COLUMNS, *SCORE_INPUTS}), keep=())
-    env = env.where(~F.col("is_corrupt")).persist()
+    # Unlabelled rows are left out below; a mistyped feature is already NULL.
+    env = parse_messages(messages, sorted({*STANDARDIZE_COLUMNS, *SCORE_INPUTS}), keep=(), flags=()).persist()
     card, card_cols = card_features(card_view(env.where(
         (F.col("data_source") == CARD_FEED.data_source) & F.col("Class").isNotNull())))
     bank, bank_cols = bank_features(bank_view(env.where(
