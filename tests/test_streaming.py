@@ -151,3 +151,23 @@ def test_query_store_sql(spark, scratch, landed):
     drain(ingest(_stream(spark, folder), store, os.path.join(scratch, "ckpt")))
     got = query_store(store, "SELECT count(*) AS n FROM transactions WHERE is_fraud = 0").first().n
     assert got == store.detail().where("is_fraud = 0").count()
+
+
+def test_scored_ingest_stores_scores_and_batch_means(spark, scratch, landed):
+    folder, _ = landed
+    store = ParquetStore(spark, os.path.join(scratch, "store"))
+    store.reset()
+
+    def scorer(rows):
+        # A simple score for the test: larger amounts score higher.
+        return rows.withColumn("fraud_score", F.col("transaction_amount") / (F.col("transaction_amount") + 100.0))
+
+    drain(ingest(_stream(spark, folder), store, os.path.join(scratch, "ckpt"), scorer=scorer))
+    detail = store.detail(with_batch=True)
+    assert detail.where("fraud_score IS NULL").count() == 0
+    means = {(r._batch, r.is_fraud, r.data_source): r.m for r in detail.groupBy("_batch", "is_fraud", "data_source")
+             .agg(F.avg("fraud_score").alias("m")).collect()}
+    summary = {(r.batch_id, r.is_fraud, r.data_source): r.avg_fraud_score for r in store.summary().collect()}
+    assert summary.keys() == means.keys()
+    for k, m in means.items():
+        assert summary[k] == pytest.approx(m)
