@@ -40,7 +40,11 @@ def _stored(schema: T.StructType) -> T.StructType:
 
 @dataclass
 class ParquetStore:
-    """A store rooted at one folder, shared by every executor."""
+    """A store rooted at one folder, shared by every executor.
+
+    One ingest stream writes a store at a time; ids continue from the
+    ledger, so two concurrent writers would hand out the same ids.
+    """
 
     spark: SparkSession
     root: str

@@ -26,9 +26,11 @@ from fraudlens.operators.standardize import MESSAGE_KEYS, parse_messages, standa
 from fraudlens.schemas import STANDARDIZE_COLUMNS
 from fraudlens.sources.store import ParquetStore, detail_columns
 
+# A message's identity on its topic; unique within a micro-batch when present.
+IDENTITY = ["topic", *MESSAGE_KEYS]
 # Orders rows for id assignment: message identity first, then content, so
 # that messages without broker metadata still get stable ids.
-ID_ORDER = MESSAGE_KEYS + ["transaction_time", "transaction_amount", "is_fraud", "data_source"]
+ID_ORDER = IDENTITY + ["transaction_time", "transaction_amount", "is_fraud", "data_source"]
 
 
 def standardize_stream(messages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -39,8 +41,8 @@ def standardize_stream(messages: DataFrame, extra: Sequence[str] = ()) -> DataFr
     """
     extra = list(dict.fromkeys(extra))
     fields = list(dict.fromkeys([*STANDARDIZE_COLUMNS, *extra]))
-    env = parse_messages(messages, fields, keep=MESSAGE_KEYS)
-    return standardize(env, keep=[*MESSAGE_KEYS, *extra])
+    env = parse_messages(messages, fields, keep=IDENTITY)
+    return standardize(env, keep=[*IDENTITY, *extra])
 
 
 def run_id_for(spark: SparkSession, checkpoint: str) -> str:
@@ -82,7 +84,11 @@ class BatchWriter:
             n = rows.count()
             last_detail, last_summary = self.store.last_ids(self.run, batch_id)
             order = [c for c in ID_ORDER if c in rows.columns]
-            detail = detail_columns(assign_ids(rows, last_detail, order))
+            # Messages with a full identity are unique within the batch and
+            # can be numbered with a single shuffle; others may repeat.
+            keyed = all(c in rows.columns for c in IDENTITY) and rows.where(
+                " OR ".join(f"{c} IS NULL" for c in IDENTITY)).isEmpty()
+            detail = detail_columns(assign_ids(rows, last_detail, order, unique_order=keyed))
             score_col = "fraud_score" if self.scorer is not None else None
             summary = batch_summary(rows, score_col).withColumn(
                 "batch_id", F.lit(batch_id).cast("long")
