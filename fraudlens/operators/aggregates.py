@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import label_name, percent, utc_date
@@ -146,8 +146,8 @@ def amount_box_stats(tx: DataFrame, by: Sequence[str] = ("is_fraud", "data_sourc
 def source_share(tx: DataFrame) -> DataFrame:
     """Rows per source and their percentage of all rows, most frequent first."""
     counts = tx.groupBy("data_source").agg(F.count(F.lit(1)).alias("n"))
-    # One row per source: the window over the grouped rows is small.
-    total = F.sum("n").over(Window.partitionBy())
+    # The total is a scalar subquery, so no step gathers all sources in one task.
+    total = tx.select(F.count(F.lit(1))).scalar()
     return counts.select("data_source", "n", percent(F.col("n"), total).alias("pct")).orderBy(
         F.col("n").desc(), F.col("data_source").asc_nulls_last()
     )
