@@ -12,7 +12,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     input held in a few splits would leave most cores idle. Large inputs
     already have many splits and pass through unchanged, without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
