@@ -91,7 +91,7 @@ def held_out(key: Column, modulus: int = 5) -> Column:
 
 
 def auc(scored: DataFrame, label: str, score_col: str = "fraud_score") -> float | None:
-    """Area under the ROC curve, from rank sums computed in Spark."""
+    """Area under the ROC curve of ``score_col`` against ``label``, computed by Spark ML."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     data = scored.select(F.col(score_col).alias("s"), F.col(label).cast("double").alias("y"))
