@@ -380,3 +380,20 @@ def top_recipients(bank: DataFrame, k: int = 20, recipient_col: str = "nameDest"
         "total_amount", percent(F.col("total_amount"), total_amount).alias("amount_share_pct"),
         "fraud_count",
     ).orderBy(F.col("n").desc(), F.col("recipient").asc())
+
+
+def sender_drain(bank: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per normalised transaction type and fraud label: rows, and rows that
+    empty the sender's account (amount equal to the old balance, within
+    ``tolerance``, and a new balance of 0), with their share.
+
+    Rows missing the amount or a balance cannot be judged and do not count as
+    draining.
+    """
+    kind = F.upper(F.trim(F.col("type"))).alias("transaction_type")
+    amount, old, new = F.col("amount"), F.col("oldbalanceOrg"), F.col("newbalanceOrig")
+    drained = (F.abs(amount - old) <= F.lit(tolerance)) & (new == 0) & (amount > 0)
+    out = bank.groupBy(kind, F.col("isFraud").alias("is_fraud")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(drained).alias("drained"))
+    return out.select("transaction_type", "is_fraud", "n", "drained",
+                      percent(F.col("drained"), F.col("n")).alias("drained_pct"))

@@ -78,6 +78,13 @@ def top_recipient_share(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     return top_recipients(read_table(spark, data_dir, "bank_feed"), k)
 
 
+def sender_drain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank rows that empty the sender's account, per type and fraud label."""
+    from fraudlens.operators.aggregates import sender_drain
+
+    return sender_drain(read_table(spark, data_dir, "bank_feed"))
+
+
 def feed_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of each raw extract."""
     return union_feeds(*[audits.column_nulls(read_table(spark, data_dir, t), t) for t in FEED_TABLES])
@@ -97,4 +104,5 @@ JOBS = (
     "feed_repeat_audit",
     "fraud_by_transaction_type",
     "top_recipient_share",
+    "sender_drain_audit",
 )
