@@ -51,6 +51,33 @@ def rerun_batch_audit(tx: DataFrame, content: Sequence[str] = CONTENT) -> DataFr
     ).where(F.col("processed_timestamp") > F.col("original_processed_timestamp"))
 
 
+def reloaded_rows_by_batch(tx: DataFrame, content: Sequence[str] = CONTENT) -> DataFrame:
+    """Per stored batch: rows, and rows whose content already appeared in an
+    earlier batch.
+
+    A reload that does not line up with batch boundaries shows as batches
+    made wholly (``fully_reloaded``) or partly of earlier content. Copies are
+    first collapsed to one row per (content, batch), so a value repeated in a
+    third of the table costs one row per batch; each content then needs only
+    its first batch, and no two rows are ever paired.
+    """
+    ts = "processed_timestamp"
+    h1, h2 = _row_hashes(list(content))
+    keyed = tx.select(ts, h1.alias("_h1"), h2.alias("_h2"), *content)
+    per_batch = keyed.groupBy("_h1", "_h2", *content, ts).agg(F.count(F.lit(1)).alias("_c"))
+    first = per_batch.groupBy("_h1", "_h2", *content).agg(F.min(ts).alias("_first"))
+    on = (per_batch["_h1"] == first["_h1"]) & (per_batch["_h2"] == first["_h2"])
+    for c in content:
+        on = on & per_batch[c].eqNullSafe(first[c])
+    marked = per_batch.join(first, on, "inner").select(
+        per_batch[ts].alias(ts), per_batch["_c"].alias("_c"), (per_batch[ts] > first["_first"]).alias("_later"))
+    out = marked.groupBy(ts).agg(
+        F.sum("_c").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_later"), F.col("_c"))), F.lit(0)).cast("long").alias("reloaded_rows"),
+    )
+    return out.select(ts, "rows", "reloaded_rows", (F.col("rows") == F.col("reloaded_rows")).alias("fully_reloaded"))
+
+
 def replayed_message_audit(messages: DataFrame) -> DataFrame:
     """Payloads published more than once, compared byte for byte.
 

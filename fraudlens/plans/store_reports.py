@@ -141,6 +141,11 @@ def rerun_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rerun_batch_audit(detail(spark, data_dir))
 
 
+def reloaded_rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored batch, the rows whose content an earlier batch already held."""
+    return audits.reloaded_rows_by_batch(detail(spark, data_dir))
+
+
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based amount quartiles per label and source (rank error 1e-4 n)."""
     return approx_quantiles(detail(spark, data_dir), ["is_fraud", "data_source"], "transaction_amount",
@@ -178,6 +183,7 @@ JOBS = (
     "stored_summary_totals",
     "summary_detail_reconciliation",
     "rerun_batch_audit",
+    "reloaded_rows_by_batch",
     "approx_amount_quartiles",
     "approx_median_by_class",
 )
