@@ -118,21 +118,31 @@ def bank_view(env: DataFrame) -> DataFrame:
     return env.withColumn("amount", F.coalesce(F.col("bank_amount"), F.col("bank_amount_alias")))
 
 
-def message_scorer(card_model: PipelineModel, bank_model: PipelineModel, card_tag: str,
+def message_scorer(card_model: PipelineModel | None, bank_model: PipelineModel | None, card_tag: str,
                    bank_tag: str):
     """A function adding ``fraud_score`` to canonical rows that carry envelope columns.
 
     Card rows are scored by the card model and bank rows by the bank model;
-    rows of any other source get NULL.
+    rows of any other source, or of a source without a model, get NULL.
     """
     def apply(rows: DataFrame) -> DataFrame:
         base = rows.columns
         src = F.col("data_source")
-        card, _ = card_features(card_view(rows.where(src == card_tag)))
-        bank, _ = bank_features(bank_view(rows.where(src == bank_tag)))
-        other = rows.where(src.isNull() | ~src.isin(card_tag, bank_tag)).withColumn(
-            "fraud_score", F.lit(None).cast("double"))
-        return (score(card_model, card).select(*base, "fraud_score")
-                .unionByName(score(bank_model, bank).select(*base, "fraud_score"))
-                .unionByName(other.select(*base, "fraud_score")))
+        unscored = src.isNull() | ~src.isin(card_tag, bank_tag)
+        parts = []
+        if card_model is not None:
+            card, _ = card_features(card_view(rows.where(src == card_tag)))
+            parts.append(score(card_model, card).select(*base, "fraud_score"))
+        else:
+            unscored = unscored | (src == card_tag)
+        if bank_model is not None:
+            bank, _ = bank_features(bank_view(rows.where(src == bank_tag)))
+            parts.append(score(bank_model, bank).select(*base, "fraud_score"))
+        else:
+            unscored = unscored | (src == bank_tag)
+        out = rows.where(unscored).withColumn("fraud_score", F.lit(None).cast("double")).select(
+            *base, "fraud_score")
+        for part in parts:
+            out = out.unionByName(part)
+        return out
     return apply

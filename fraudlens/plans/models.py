@@ -15,14 +15,23 @@ def _distinct_records(df: DataFrame) -> DataFrame:
     return spread(df.dropDuplicates(["source_key"]))
 
 
+SCORES_SCHEMA = "source_key bigint, fraud_score double"
+
+
+def _no_scores(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], SCORES_SCHEMA)
+
+
 def card_fraud_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Fraud score for every labelled card record, trained without the held-out fifth."""
     card = _distinct_records(read_table(spark, data_dir, "card_feed").where(F.col("Class").isNotNull()))
     data, feats = card_features(card)
     data = data.persist()
-    model = train_scorer(data.where(~held_out(F.col("source_key"))), feats, "Class", seed=seed)
-    out = score(model, data).select("source_key", "fraud_score")
-    return out
+    train = data.where(~held_out(F.col("source_key")))
+    if train.isEmpty():
+        return _no_scores(spark)
+    model = train_scorer(train, feats, "Class", seed=seed)
+    return score(model, data).select("source_key", "fraud_score")
 
 
 def bank_fraud_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -30,7 +39,10 @@ def bank_fraud_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     bank = _distinct_records(read_table(spark, data_dir, "bank_feed").where(F.col("isFraud").isNotNull()))
     data, feats = bank_features(bank)
     data = data.persist()
-    model = train_scorer(data.where(~held_out(F.col("source_key"))), feats, "isFraud", seed=seed)
+    train = data.where(~held_out(F.col("source_key")))
+    if train.isEmpty():
+        return _no_scores(spark)
+    model = train_scorer(train, feats, "isFraud", seed=seed)
     return score(model, data).select("source_key", "fraud_score")
 
 

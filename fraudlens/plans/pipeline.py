@@ -29,6 +29,7 @@ from fraudlens.streaming.totals import write_running_totals
 
 SAMPLE_CAP, SAMPLE_FRACTION, SAMPLE_SEED = 1000, 0.1, 42
 MESSAGE_LOG_FILE = "message_log.parquet"
+TOTALS_STREAM_SCHEMA = "is_fraud int, data_source string, transaction_count bigint, total_amount double"
 # A message log holds each (topic, partition, offset) once.
 MESSAGE_IDENTITY = ["topic", "partition_no", "msg_offset"]
 
@@ -158,8 +159,9 @@ def train_message_scorer(messages: DataFrame, seed: int = SAMPLE_SEED):
         (F.col("data_source") == CARD_FEED.data_source) & F.col("Class").isNotNull())))
     bank, bank_cols = bank_features(bank_view(env.where(
         (F.col("data_source") == BANK_FEED.data_source) & F.col("isFraud").isNotNull())))
-    card_model = train_scorer(card, card_cols, "Class", seed=seed)
-    bank_model = train_scorer(bank, bank_cols, "isFraud", seed=seed)
+    # A source without labelled messages gets no model, and NULL scores.
+    card_model = None if card.isEmpty() else train_scorer(card, card_cols, "Class", seed=seed)
+    bank_model = None if bank.isEmpty() else train_scorer(bank, bank_cols, "isFraud", seed=seed)
     env.unpersist()
     return message_scorer(card_model, bank_model, CARD_FEED.data_source, BANK_FEED.data_source)
 
@@ -184,6 +186,8 @@ def score_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per label and source over the message log as a stream."""
     work = new_work_dir(spark, "running-totals")
+    # Totals exist, empty, before the first micro-batch replaces them.
+    spark.createDataFrame([], TOTALS_STREAM_SCHEMA).write.parquet(f"{work}/totals")
     stream = read_message_log(spark, data_dir, streaming=True, file_name=MESSAGE_LOG_FILE)
     drain(write_running_totals(stream, f"{work}/totals", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/totals")
