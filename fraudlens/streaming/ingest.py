@@ -73,21 +73,25 @@ class BatchWriter:
         batch = batch.persist()
         cached = [batch]
         try:
-            if batch.isEmpty():
+            # Row count and whether every message carries its full identity,
+            # in one pass; messages with an identity are unique in the batch.
+            if all(c in batch.columns for c in IDENTITY):
+                missing = F.count_if(F.expr(" OR ".join(f"{c} IS NULL" for c in IDENTITY)))
+            else:
+                missing = F.count(F.lit(1))
+            stats = batch.agg(F.count(F.lit(1)).alias("n"), missing.alias("unkeyed")).first()
+            n = stats["n"]
+            if n == 0:
                 return
+            keyed = stats["unkeyed"] == 0
             # One processing time for the whole batch, detail and summary alike.
             ts = datetime.now(timezone.utc)
             rows = batch.withColumn("processed_timestamp", F.lit(ts).cast("timestamp"))
             rows = rows if self.scorer is None else self.scorer(rows)
             rows = rows.persist()
             cached.append(rows)
-            n = rows.count()
             last_detail, last_summary = self.store.last_ids(self.run, batch_id)
             order = [c for c in ID_ORDER if c in rows.columns]
-            # Messages with a full identity are unique within the batch and
-            # can be numbered with a single shuffle; others may repeat.
-            keyed = all(c in rows.columns for c in IDENTITY) and rows.where(
-                " OR ".join(f"{c} IS NULL" for c in IDENTITY)).isEmpty()
             detail = detail_columns(assign_ids(rows, last_detail, order, unique_order=keyed))
             score_col = "fraud_score" if self.scorer is not None else None
             summary = batch_summary(rows, score_col).withColumn(
