@@ -20,7 +20,7 @@ CORRUPT_COLUMN = "_corrupt_record"
 # JSON number kinds as reported by schema_of_variant.
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_KINDS = ("FLOAT", "DOUBLE")
-_INT_MAX = 2147483647
+_INT_MIN, _INT_MAX = -2147483648, 2147483647
 
 
 def encode_json(*cols: str | Column) -> Column:
@@ -83,7 +83,7 @@ def _typed_sql(d: str, k: str, kind: str) -> tuple[str, str]:
         return d, f"coalesce({k} IN ({_NUMBER}, {_OTHER}), false)"
     if kind == "double":
         return f"CASE WHEN NOT isnan({d}) THEN {d} END", f"coalesce({k} IN ({_TEXT}, {_OTHER}), false)"
-    integral = f"({d} = floor({d}) AND abs({d}) <= {_INT_MAX})"
+    integral = f"({d} = floor({d}) AND {d} BETWEEN {_INT_MIN} AND {_INT_MAX})"
     return (f"CASE WHEN {integral} THEN CAST({d} AS INT) END",
             f"coalesce({k} IN ({_TEXT}, {_OTHER}) OR (NOT isnan({d}) AND NOT {integral}), false)")
 

@@ -19,11 +19,11 @@ WITH m AS (
     SELECT partition_no, msg_offset,
            CASE WHEN k_Time IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Time"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."Time"') AS DOUBLE) END AS "Time",
            CASE WHEN k_card_amount IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Amount"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."Amount"') AS DOUBLE) END AS "card_amount",
-           CASE WHEN k_Class IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) <= 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) AS INTEGER) END AS "Class",
-           CASE WHEN k_step IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) <= 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) AS INTEGER) END AS "step",
+           CASE WHEN k_Class IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) AS INTEGER) END AS "Class",
+           CASE WHEN k_step IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) AS INTEGER) END AS "step",
            CASE WHEN k_bank_amount IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."amount"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."amount"') AS DOUBLE) END AS "bank_amount",
            CASE WHEN k_bank_amount_alias IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."bank_amount"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."bank_amount"') AS DOUBLE) END AS "bank_amount_alias",
-           CASE WHEN k_isFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) <= 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) AS INTEGER) END AS "isFraud",
+           CASE WHEN k_isFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) AS INTEGER) END AS "isFraud",
            CASE WHEN k_data_source = 'VARCHAR' THEN json_extract_string(j, '$."data_source"') END AS "data_source"
     FROM k
 ), c AS (

@@ -83,8 +83,8 @@ SELECT partition_no, msg_offset,
        CASE WHEN k_V27 IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."V27"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."V27"') AS DOUBLE) END AS "V27",
        CASE WHEN k_V28 IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."V28"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."V28"') AS DOUBLE) END AS "V28",
        CASE WHEN k_card_amount IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Amount"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."Amount"') AS DOUBLE) END AS "card_amount",
-       CASE WHEN k_Class IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) <= 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) AS INTEGER) END AS "Class",
-       CASE WHEN k_step IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) <= 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) AS INTEGER) END AS "step",
+       CASE WHEN k_Class IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) AS INTEGER) END AS "Class",
+       CASE WHEN k_step IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) AS INTEGER) END AS "step",
        CASE WHEN k_type = 'VARCHAR' THEN json_extract_string(j, '$."type"') END AS "type",
        CASE WHEN k_bank_amount IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."amount"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."amount"') AS DOUBLE) END AS "bank_amount",
        CASE WHEN k_bank_amount_alias IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."bank_amount"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."bank_amount"') AS DOUBLE) END AS "bank_amount_alias",
@@ -94,8 +94,8 @@ SELECT partition_no, msg_offset,
        CASE WHEN k_nameDest = 'VARCHAR' THEN json_extract_string(j, '$."nameDest"') END AS "nameDest",
        CASE WHEN k_oldbalanceDest IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."oldbalanceDest"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."oldbalanceDest"') AS DOUBLE) END AS "oldbalanceDest",
        CASE WHEN k_newbalanceDest IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."newbalanceDest"') AS DOUBLE)) THEN TRY_CAST(json_extract_string(j, '$."newbalanceDest"') AS DOUBLE) END AS "newbalanceDest",
-       CASE WHEN k_isFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) <= 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) AS INTEGER) END AS "isFraud",
-       CASE WHEN k_isFlaggedFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) <= 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) AS INTEGER) END AS "isFlaggedFraud",
+       CASE WHEN k_isFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) AS INTEGER) END AS "isFraud",
+       CASE WHEN k_isFlaggedFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647 THEN CAST(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) AS INTEGER) END AS "isFlaggedFraud",
        CASE WHEN k_data_source = 'VARCHAR' THEN json_extract_string(j, '$."data_source"') END AS "data_source",
        j IS NULL
           OR coalesce(k_Time IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
@@ -128,8 +128,8 @@ SELECT partition_no, msg_offset,
           OR coalesce(k_V27 IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_V28 IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_card_amount IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
-          OR coalesce((k_Class IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_Class IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) <= 2147483647))), false)
-          OR coalesce((k_step IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_step IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) <= 2147483647))), false)
+          OR coalesce((k_Class IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_Class IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647))), false)
+          OR coalesce((k_step IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_step IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647))), false)
           OR coalesce(k_type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_bank_amount IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_bank_amount_alias IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
@@ -139,7 +139,7 @@ SELECT partition_no, msg_offset,
           OR coalesce(k_nameDest IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_oldbalanceDest IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_newbalanceDest IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
-          OR coalesce((k_isFraud IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_isFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) <= 2147483647))), false)
-          OR coalesce((k_isFlaggedFraud IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_isFlaggedFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) <= 2147483647))), false)
+          OR coalesce((k_isFraud IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_isFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647))), false)
+          OR coalesce((k_isFlaggedFraud IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_isFlaggedFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647))), false)
           OR coalesce(k_data_source IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN', 'OBJECT', 'ARRAY'), false) AS is_corrupt
 FROM k

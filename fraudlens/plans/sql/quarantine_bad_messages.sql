@@ -86,8 +86,8 @@ WHERE j IS NULL
           OR coalesce(k_V27 IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_V28 IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_card_amount IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
-          OR coalesce((k_Class IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_Class IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) <= 2147483647))), false)
-          OR coalesce((k_step IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_step IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) <= 2147483647))), false)
+          OR coalesce((k_Class IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_Class IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."Class"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647))), false)
+          OR coalesce((k_step IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_step IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."step"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647))), false)
           OR coalesce(k_type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_bank_amount IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_bank_amount_alias IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
@@ -97,6 +97,6 @@ WHERE j IS NULL
           OR coalesce(k_nameDest IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_oldbalanceDest IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
           OR coalesce(k_newbalanceDest IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)
-          OR coalesce((k_isFraud IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_isFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) <= 2147483647))), false)
-          OR coalesce((k_isFlaggedFraud IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_isFlaggedFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND abs(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) <= 2147483647))), false)
+          OR coalesce((k_isFraud IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_isFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFraud"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647))), false)
+          OR coalesce((k_isFlaggedFraud IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') OR (k_isFlaggedFraud IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND NOT isnan(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND NOT (TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) = floor(TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE)) AND TRY_CAST(json_extract_string(j, '$."isFlaggedFraud"') AS DOUBLE) BETWEEN -2147483648 AND 2147483647))), false)
           OR coalesce(k_data_source IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN', 'OBJECT', 'ARRAY'), false)

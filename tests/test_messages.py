@@ -69,7 +69,14 @@ def test_quarantine_reasons(spark):
     assert got == {0: "malformed", 1: "mistyped"}
 
 
-@pytest.mark.parametrize("label,want", [("1", 1), ("1.0", 1), ("0.0", 0), ("-0.0", 0)])
+@pytest.mark.parametrize("label,want", [("1", 1), ("1.0", 1), ("0.0", 0), ("-0.0", 0),
+                                        ("-2147483648", -2147483648), ("2147483648", 0)])
 def test_integral_labels(spark, label, want):
     r = standardize_messages(_log(spark, [f'{{"Class":{label}}}'])).first()
     assert r.is_fraud == want
+
+
+def test_out_of_range_integer_is_mistyped(spark):
+    r = parse_messages(_log(spark, ['{"Class": 2147483648}', '{"Class": -2147483648}'])).collect()
+    assert [(x.Class, x.is_corrupt) for x in sorted(r, key=lambda x: x.msg_offset)] == [
+        (None, True), (-2147483648, False)]
