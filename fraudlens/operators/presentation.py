@@ -22,7 +22,6 @@ METRICS = [
     "min_amount",
     "max_amount",
 ]
-_COUNT_METRICS = ("total_transactions", "fraud_count")
 
 
 def metrics_by_dataset(tx: DataFrame, tags: Sequence[str] = (CARD_TAG, BANK_TAG),
@@ -31,35 +30,49 @@ def metrics_by_dataset(tx: DataFrame, tags: Sequence[str] = (CARD_TAG, BANK_TAG)
 
     A tag column covers rows whose source equals the tag exactly; the pooled
     column covers every row. Counts are doubles; a dataset without rows has 0
-    counts and NULL elsewhere.
+    counts and NULL elsewhere. All datasets come from one global aggregate,
+    which always has exactly one row, so no join or pivot is needed.
     """
     tags = list(tags)
     datasets = tags + [combined]
-    tagged = tx.where(F.col("data_source").isin(*tags)).select(
-        F.col("data_source").alias("dataset"), "is_fraud", AMOUNT)
-    pooled = tx.select(F.lit(combined).alias("dataset"), "is_fraud", AMOUNT)
-    rows = tagged.unionByName(pooled)
-    stats = rows.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(F.col("is_fraud") == 1).alias("fraud_count"),
-        F.avg(AMOUNT).alias("avg_amount"),
-        F.min(AMOUNT).alias("min_amount"),
-        F.max(AMOUNT).alias("max_amount"),
-    ).withColumn("fraud_rate_pct", percent(F.col("fraud_count"), F.col("total_transactions")))
-    med = exact_quantiles(rows, ["dataset"], AMOUNT, [0.5], ["median_amount"]).drop("n")
-    wide = stats.join(med, "dataset", "left")
-    long = wide.unpivot("dataset", [F.col(m).cast("double").alias(m) for m in METRICS], "metric", "value")
-    spark = tx.sparkSession
-    names = spark.createDataFrame([(i, m) for i, m in enumerate(METRICS)], "ord int, metric string")
-    pivoted = long.groupBy("metric").pivot("dataset", datasets).agg(F.first("value"))
-    j = names.join(pivoted, "metric", "left")
-    cols = []
-    for d in datasets:
-        c = F.col(f"`{d}`")
-        cols.append(
-            F.when(F.col("metric").isin(*_COUNT_METRICS), F.coalesce(c, F.lit(0.0))).otherwise(c).alias(d)
-        )
-    return j.orderBy("ord").select("metric", *cols)
+    amount, src, fraud = F.col(AMOUNT), F.col("data_source"), F.col("is_fraud") == 1
+
+    def member(d: str):
+        return F.lit(True) if d == combined else (src == F.lit(d))
+
+    aggs = []
+    for i, d in enumerate(datasets):
+        inside = member(d)
+        aggs += [
+            F.count_if(inside).cast("double").alias(f"n{i}"),
+            F.count_if(inside & fraud).cast("double").alias(f"f{i}"),
+            F.avg(F.when(inside, amount)).alias(f"a{i}"),
+            F.min(F.when(inside, amount)).alias(f"lo{i}"),
+            F.max(F.when(inside, amount)).alias(f"hi{i}"),
+        ]
+    stats = tx.agg(*aggs)
+    tagged = tx.where(src.isin(*tags)).select(src.alias("dataset"), AMOUNT)
+    pooled = tx.select(F.lit(combined).alias("dataset"), AMOUNT)
+    med = exact_quantiles(tagged.unionByName(pooled), ["dataset"], AMOUNT, [0.5], ["m"])
+    # The medians of all datasets as one scalar subquery returning a struct.
+    medians = med.agg(F.struct(*[F.max(F.when(F.col("dataset") == d, F.col("m"))).alias(f"m{i}")
+                                 for i, d in enumerate(datasets)])).scalar()
+    cells = {
+        "total_transactions": [F.col(f"n{i}") for i in range(len(datasets))],
+        "fraud_count": [F.col(f"f{i}") for i in range(len(datasets))],
+        "fraud_rate_pct": [percent(F.col(f"f{i}"), F.col(f"n{i}")) for i in range(len(datasets))],
+        "avg_amount": [F.col(f"a{i}") for i in range(len(datasets))],
+        "median_amount": [medians[f"m{i}"] for i in range(len(datasets))],
+        "min_amount": [F.col(f"lo{i}") for i in range(len(datasets))],
+        "max_amount": [F.col(f"hi{i}") for i in range(len(datasets))],
+    }
+    rows = F.array(*[
+        F.struct(F.lit(order).alias("ord"), F.lit(metric).alias("metric"),
+                 *[c.cast("double").alias(f"v{i}") for i, c in enumerate(cells[metric])])
+        for order, metric in enumerate(METRICS)
+    ])
+    out = stats.select(F.inline(rows))
+    return out.orderBy("ord").select("metric", *[F.col(f"v{i}").alias(d) for i, d in enumerate(datasets)])
 
 
 def formatted_dataset_profile(tx: DataFrame) -> DataFrame:
