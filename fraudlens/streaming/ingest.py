@@ -154,7 +154,10 @@ def fan_out(canonical: DataFrame, sinks: dict[str, Callable[[DataFrame, int], No
 
     Each query has its own checkpoint under ``checkpoint`` and reads the
     source on its own, so one sink falling behind does not hold back another.
+    Streams that ended earlier in the session are forgotten first, so that
+    ``await_any`` waits for these queries.
     """
+    canonical.sparkSession.streams.resetTerminated()
     queries = []
     for name, handler in sinks.items():
         w = (canonical.writeStream.foreachBatch(handler).queryName(name)

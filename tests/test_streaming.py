@@ -171,3 +171,15 @@ def test_scored_ingest_stores_scores_and_batch_means(spark, scratch, landed):
     assert summary.keys() == means.keys()
     for k, m in means.items():
         assert summary[k] == pytest.approx(m)
+
+
+def test_await_any_returns_when_a_stream_ends(spark, scratch, landed):
+    from fraudlens.streaming.ingest import await_any, fan_out
+
+    folder, _ = landed
+    qs = fan_out(standardize_stream(_stream(spark, folder)), {"one": lambda df, i: None, "two": lambda df, i: None},
+                 os.path.join(scratch, "ckpt"))
+    await_any(spark, timeout_s=300)
+    for q in qs:
+        drain(q)
+    assert all(not q.isActive for q in qs)
