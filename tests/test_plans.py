@@ -59,3 +59,17 @@ def test_distributed_quantiles_reuse_one_range_exchange(spark):
     plan = _plan(q)
     assert plan.count("rangepartitioning") >= 1
     assert "ReusedExchange" in plan or "ReusedQueryStage" in plan or "ReusedExchange" in _formatted(q)
+
+
+def test_decode_is_exact_under_recommended_code_size_limit(spark):
+    from fraudlens.plans.catalog import expected_sql
+
+    from .compare import assert_same, duck
+
+    d = data_dir("odd")
+    old = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+    try:
+        assert_same(jobs()["parse_messages"](spark, d), duck(d), expected_sql("parse_messages"))
+    finally:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", old)
