@@ -99,7 +99,8 @@ class BatchWriter:
             ).withColumn("processed_timestamp", F.lit(ts).cast("timestamp")).persist()
             cached.append(summary)
             k = summary.count()
-            summary = assign_ids(summary, last_summary, ["is_fraud", "data_source"])
+            # Summary rows are unique per label and source.
+            summary = assign_ids(summary, last_summary, ["is_fraud", "data_source"], unique_order=True)
             self.store.write_batch(
                 self.run, batch_id, detail, summary,
                 (last_detail + 1, last_detail + n), (last_summary + 1, last_summary + k),
