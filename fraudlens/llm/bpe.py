@@ -297,7 +297,7 @@ def distinct(data: np.ndarray, start: np.ndarray, kept: np.ndarray) -> tuple[np.
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     length = np.diff(start, append=len(data))
     place = np.arange(len(data), dtype=np.int32) - np.repeat(start.astype(np.int32), length)
-    hashed = np.add.reduceat((data + np.uint64(1)) * _weights()[place & 0xFFFF], start)[kept]
+    hashed = np.add.reduceat((data + np.uint64(1)) * place_weights()[place & 0xFFFF], start)[kept]
     code, values = pd.factorize(hashed)
     first = np.empty(len(values), np.int64)
     first[code[::-1]] = np.arange(len(code))[::-1]
@@ -314,7 +314,7 @@ def distinct(data: np.ndarray, start: np.ndarray, kept: np.ndarray) -> tuple[np.
 
 
 @lru_cache(1)
-def _weights() -> np.ndarray:
+def place_weights() -> np.ndarray:
     return np.random.default_rng(7).integers(1, 2**63, 1 << 16, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
