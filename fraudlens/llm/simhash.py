@@ -136,21 +136,42 @@ def near_groups(docs: DataFrame, words: int = WORDS, keep_text: bool = True) ->
     share their fingerprint's component but never name it.
     ``keep_text=False`` leaves the text out.
     """
-    spark = docs.sparkSession
     carried = [c for c in docs.columns
                if c.lower() not in ("fingerprint", "component_id") and (keep_text or c != "text")]
+    marked, roots = rooted(docs.select(F.struct(*carried).alias("doc"), "text"), words)
+    names = roots.groupBy("root").agg(F.min("least")["doc_id"].alias("component_id"))
+    named = roots.join(names, "root").select("mark", "component_id")
+    return marked.join(named, "mark").select(
+        "doc.*", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """One row of each near-duplicate group: that with the smallest ``doc_id``.
+
+    A group of rows that repeat a ``doc_id``, or have none, keeps one row too.
+    """
+    marked, roots = rooted(docs.select(F.struct(*docs.columns).alias("doc"), "text"), words)
+    kept = roots.groupBy("root").agg(F.min("least").alias("least")).select("least.row")
+    return marked.join(kept, "row", "left_semi").select("doc.*")
+
+
+def rooted(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprint the rows of ``doc`` and ``text`` and connect the fingerprints.
+
+    Gives the rows with their ``mark`` and a ``row`` number, and for each mark
+    its component's ``root`` and the ``least`` of its rows.
+    """
+    spark = docs.sparkSession
     path = new_work_dir(spark, "simhash")
-    (fingerprints(docs.select(F.struct(*carried).alias("doc"), "text"), words, out="mark")
-     .select("doc", "mark").write.parquet(f"{path}/documents"))
+    (fingerprints(docs, words, out="mark").select("doc", "mark", F.monotonically_increasing_id().alias("row"))
+     .write.parquet(f"{path}/documents"))
     marked = spark.read.parquet(f"{path}/documents")
-    marked.groupBy("mark").agg(F.min("doc.doc_id").alias("least")).write.parquet(f"{path}/marks")
+    # A row without a doc_id comes after all others.
+    least = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    marked.groupBy("mark").agg(F.min(least).alias("least")).write.parquet(f"{path}/marks")
     marks = spark.read.parquet(f"{path}/marks")
     roots = components(close_links(marks.select("mark"))).withColumnRenamed("node", "mark")
-    rooted = marks.join(roots, "mark", "left").select("mark", "least", F.coalesce("root", "mark").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(names, "root").select("mark", "component_id")
-    return marked.join(named, "mark").select(
-        "doc.*", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
+    return marked, marks.join(roots, "mark", "left").select("mark", "least", F.coalesce("root", "mark").alias("root"))
 
 
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
