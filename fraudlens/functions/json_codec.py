@@ -88,6 +88,14 @@ def _typed_sql(d: str, k: str, kind: str) -> tuple[str, str]:
             f"coalesce({k} IN ({_TEXT}, {_OTHER}) OR (NOT isnan({d}) AND NOT {integral}), false)")
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it. The parser stops
+    at the end of the first value; as the only element of an array, it cannot.
+    The bare ``NaN`` token, which the counting function rejects, is allowed."""
+    plain = F.regexp_replace(text.cast("string"), r":\s*NaN\b", ":0")
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), plain, F.lit("]"))) == 1, F.lit(False))
+
+
 def decode_envelope(
     df: DataFrame,
     value: Column,
@@ -117,11 +125,11 @@ def decode_envelope(
     raw = F.from_json(
         value,
         _parse_schema(fields, keys),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"},
     )
     # Keys such as Amount and amount differ only in case, which Spark's
     # resolver treats as the same name; a positional cast renames them.
-    parsed = df.select(*keep, raw.cast(_parse_schema(fields, slots)).alias("_r"))
+    parsed = df.select(*keep, F.when(is_one_value(value), raw).cast(_parse_schema(fields, slots)).alias("_r"))
     split = parsed.selectExpr(
         *kept, f"_r IS NULL OR _r.{CORRUPT_COLUMN} IS NOT NULL AS is_malformed", "_r"
     ).selectExpr(*kept, *[f"CASE WHEN NOT is_malformed THEN _r.{s} END AS {s}" for s in slots], "is_malformed")
@@ -148,4 +156,4 @@ def parse_field_map(value: Column) -> Column:
 
     NULL when the text is not one JSON object.
     """
-    return F.from_json(value, "map<string, variant>")
+    return F.when(is_one_value(value), F.from_json(value, "map<string, variant>", {"allowSingleQuotes": "false"}))

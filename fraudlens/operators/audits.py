@@ -178,3 +178,32 @@ def repeat_audit(df: DataFrame, table: str, key: str = "source_key") -> DataFram
         (F.col("rows") - F.col("_single") - repeated_distinct).alias("repeated_rows"),
         keys.alias("keys_repeated"),
     )
+
+
+# Arrivals numbered alike but for their last digits are judged in one task.
+ARRIVALS_PER_BLOCK = 100_000
+
+
+def late_records(arrivals: DataFrame, records: DataFrame, time: str) -> DataFrame:
+    """Arrivals that come after one with a later time, in the same extract.
+
+    ``arrivals`` numbers the rows of each ``extract_no`` by ``arrival_no``, and
+    ``source_key`` leads to the record with the column ``time``. Adds the
+    largest time before each late arrival and how much later it is. An extract
+    is cut into blocks of arrivals; each starts from the largest time of those
+    before it, so no task orders a whole extract.
+    """
+    times = records.select("source_key", F.col(time).cast("double").alias("event_time")).dropDuplicates(["source_key"])
+    known = (arrivals.join(times, "source_key").where(F.col("event_time").isNotNull() & ~F.isnan("event_time"))
+             .withColumn("block", F.floor(F.col("arrival_no") / ARRIVALS_PER_BLOCK)))
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = known.groupBy("extract_no", "block").agg(F.max("event_time").alias("latest")).select(
+        "extract_no", "block",
+        F.max("latest").over(Window.partitionBy("extract_no").orderBy("block").rowsBetween(*earlier)).alias("before"))
+    within = F.max("event_time").over(
+        Window.partitionBy("extract_no", "block").orderBy("arrival_no").rowsBetween(*earlier))
+    return (known.withColumn("within", within).join(blocks, ["extract_no", "block"])
+            .withColumn("latest_before", F.greatest("within", "before"))
+            .where(F.col("latest_before") > F.col("event_time"))
+            .select("extract_no", "arrival_no", "source_key", "event_time", "latest_before",
+                    (F.col("latest_before") - F.col("event_time")).alias("late_by")))

@@ -25,7 +25,7 @@ def source_average(tx: DataFrame) -> DataFrame:
     """
     means = tx.groupBy("data_source").agg(F.avg("transaction_amount").alias("_avg"))
     means = means.withColumnRenamed("data_source", "_src")
-    cond = tx["data_source"].eqNullSafe(means["_src"])
+    cond = F.col("data_source").eqNullSafe(F.col("_src"))
     j = join_small(tx, means, cond, "left")
     return j.drop("_src", "avg_amount_by_source", "amount_to_avg_ratio").withColumnRenamed(
         "_avg", "avg_amount_by_source"

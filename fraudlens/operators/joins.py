@@ -1,32 +1,22 @@
-"""Joining a small aggregate back onto detail rows.
-
-The small side here is always an aggregate keyed by label or source. With
-adaptive execution on (Spark's default), the join is planned as usual and
-Spark switches it to a broadcast at run time once it has measured the small
-side, keeping a shuffle join when the side turns out large. Without adaptive
-execution the small side is counted first and broadcast only below
-``max_rows``.
-"""
+"""Joining a small aggregate back onto detail rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def _adaptive(df: DataFrame) -> bool:
-    return df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+MAX_BROADCAST_ROWS = 10_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Column, how: str = "inner",
-               max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``big`` joined with an aggregate ``small``, broadcasting it only when proven small."""
-    if _adaptive(big):
+               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``big`` joined with an aggregate ``small`` without shuffling ``big``.
+
+    The aggregate is computed first. With at most ``max_rows`` rows its result
+    is broadcast; a larger one is joined as usual. ``on`` names the columns,
+    which must be unique across both sides.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
         return big.join(small, on, how)
-    small = small.cache()
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
+    return big.join(F.broadcast(big.sparkSession.createDataFrame(rows, small.schema)), on, how)

@@ -1,47 +1,24 @@
 """Exact and approximate quantiles per group.
 
 Spark's ``percentile`` and ``median`` keep every distinct value of a group in
-one aggregation buffer, so one large group (one label of one source can hold a
-third of all rows) would land whole in one task. ``exact_quantiles`` instead
-selects order statistics with a distributed sort:
-
-1. range-partition the (group, value) pairs, with a random tie-breaker, which
-   splits even a huge group, or a value repeated in most of its rows, over
-   many tasks;
-2. count the rows of each group in each partition (a tiny table) and turn the
-   counts into each partition's first rank within its group;
-3. find which partition holds each needed rank, keep only those partitions'
-   rows of that group, and number them locally.
-
-Both branches read the same range exchange, which Spark reuses, so the counts
-and the numbering see identical partitions. Only the partitions that hold a
-needed rank are numbered, and no task ever holds more than one partition.
-
-When a first, cheap count shows that no group has more than
-``in_memory_limit`` values, Spark's ``percentile`` is used instead: one
-aggregation whose per-group buffer is then bounded by that limit.
+one aggregation buffer, which one large group would overflow. ``exact_quantiles``
+aggregates twice instead and never shuffles the values themselves. A mergeable
+sketch first gives two values that are sure to enclose each quantile. Then each
+group's values below them are counted, and only those between them are kept
+apart: a few in ten thousand of a large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_qpart"
-_VALUE = "_qvalue"
-_RANK = "_qrank"
-
+from fraudlens.operators.joins import join_small
 
-def _positions(n: Column, p: float) -> tuple[Column, Column, Column]:
-    pos = (n - 1).cast("double") * F.lit(float(p))
-    lo = F.floor(pos).cast("long")
-    hi = F.ceil(pos).cast("long")
-    return lo, hi, pos - lo
-
-
-IN_MEMORY_LIMIT = 500_000
+# The sketch is off by at most one row in so many.
+ACCURACY = 10_000
 
 
 def exact_quantiles(
@@ -50,8 +27,7 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     names: Sequence[str],
-    partitions: int | None = None,
-    in_memory_limit: int = IN_MEMORY_LIMIT,
+    accuracy: int = ACCURACY,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value_col`` per group.
 
@@ -63,96 +39,36 @@ def exact_quantiles(
     if len(probs) != len(names):
         raise ValueError("one name per probability")
     g = list(group_cols)
-    values = df.select(*g, F.col(value_col).cast("double").alias(_VALUE)).where(
-        F.col(_VALUE).isNotNull()
-    )
-    biggest = values.groupBy(*g).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).first()[0] or 0
-    if biggest <= in_memory_limit:
-        return _small_group_quantiles(values, g, probs, names)
-    return _distributed_quantiles(values, g, probs, names, partitions)
-
-
-def _small_group_quantiles(values: DataFrame, g: list[str], probs: Sequence[float],
-                           names: Sequence[str]) -> DataFrame:
-    q = F.percentile(F.col(_VALUE), [float(p) for p in probs])
-    out = values.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return out.select(*g, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-
-
-def _distributed_quantiles(values: DataFrame, g: list[str], probs: Sequence[float],
-                           names: Sequence[str], partitions: int | None) -> DataFrame:
-    spark = values.sparkSession
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The random tie-breaker spreads a value repeated in a third of the rows
-    # over many partitions; ties are interchangeable for order statistics.
-    ranged = (
-        values.withColumn("_qtie", F.rand(seed=17))
-        .repartitionByRange(nparts, *g, _VALUE, "_qtie")
-        .withColumn(_PART, F.spark_partition_id())
-        .drop("_qtie")
-    )
-
-    counts = ranged.groupBy(_PART, *g).agg(F.count(F.lit(1)).alias("_cnt"))
-    by_group = Window.partitionBy(*g)
-    before = by_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = counts.select(
-        _PART,
-        *g,
-        "_cnt",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"),
-        F.sum("_cnt").over(by_group).alias("n"),
-    )
-    needed = []
-    for p in probs:
-        lo, hi, _ = _positions(F.col("n"), p)
-        needed += [lo, hi]
-    tg = [f"_tg{i}" for i in range(len(g))]
-    targets = (
-        chunks.select(_PART, *g, "_start", "_cnt", "n", F.explode(F.array_distinct(F.array(*needed))).alias(_RANK))
-        .where((F.col(_RANK) >= F.col("_start")) & (F.col(_RANK) < F.col("_start") + F.col("_cnt")))
-        .select(
-            F.col(_PART).alias("_tp"),
-            *[F.col(c).alias(t) for c, t in zip(g, tg)],
-            "n",
-            _RANK,
-            (F.col(_RANK) - F.col("_start") + 1).alias("_tl"),
-        )
-    )
-
-    def on_chunk(left_part: str, left_groups: Sequence[str]) -> Column:
-        cond = F.col(left_part) == F.col("_tp")
-        for c, t in zip(left_groups, tg):
-            cond = cond & F.col(c).eqNullSafe(F.col(t))
-        return cond
-
-    holders = targets.select("_tp", *tg).distinct()
-    cand = ranged.join(holders, on=on_chunk(_PART, g), how="left_semi")
-    local = Window.partitionBy(_PART, *g).orderBy(_VALUE)
-    numbered = cand.select(_PART, *g, _VALUE, F.row_number().over(local).alias("_local"))
-    picked = numbered.join(
-        targets, on=on_chunk(_PART, g) & (F.col("_local") == F.col("_tl")), how="inner"
-    ).select(*g, "n", _RANK, _VALUE)
-
-    aggs = []
-    for p, name in zip(probs, names):
-        lo, hi, frac = _positions(F.col("n"), p)
-        lo_v = F.max(F.when(F.col(_RANK) == lo, F.col(_VALUE)))
-        hi_v = F.max(F.when(F.col(_RANK) == hi, F.col(_VALUE)))
-        aggs.append((lo_v, hi_v, F.max(frac), name))
-    grouped = picked.groupBy(*g, "n").agg(
-        *[F.struct(lo_v.alias("lo"), hi_v.alias("hi"), fr.alias("fr")).alias(name)
-          for lo_v, hi_v, fr, name in aggs]
-    )
-    return grouped.select(
-        *g,
-        "n",
-        *[
-            F.when(F.col(f"{name}.fr") == 0, F.col(f"{name}.lo"))
-            .otherwise(F.col(f"{name}.lo") + (F.col(f"{name}.hi") - F.col(f"{name}.lo")) * F.col(f"{name}.fr"))
-            .alias(name)
-            for name in names
-        ],
-    )
+    v = F.col("_value")
+    values = df.select(*g, F.col(value_col).cast("double").alias("_value")).where(v.isNotNull())
+    # Twice the sketch's error: room for its error and for one neighbour.
+    # Groups too small for that are enclosed whole.
+    low, high = (F.percentile_approx(v, [min(1.0, max(0.0, p + d)) for p in probs], accuracy)
+                 for d in (-2 / accuracy, 2 / accuracy))
+    small = F.count(v) <= accuracy
+    bounds = values.groupBy(*[F.col(c).alias(f"_group{i}") for i, c in enumerate(g)]).agg(
+        F.count(v).alias("n"),
+        F.when(small, F.array_repeat(F.min(v), len(probs))).otherwise(low).alias("_low"),
+        F.when(small, F.array_repeat(F.max(v), len(probs))).otherwise(high).alias("_high"))
+    same_group = F.lit(True)
+    for i, c in enumerate(g):
+        same_group = same_group & F.col(c).eqNullSafe(F.col(f"_group{i}"))
+    # Values below the lower bound are counted under NULL.
+    counts = (join_small(values, bounds, same_group)
+              .select(*g, "n", "_value", F.posexplode(F.arrays_zip("_low", "_high")).alias("_p", "_bound"))
+              .where(v <= F.col("_bound._high"))
+              .groupBy(*g, "n", "_p", F.when(v >= F.col("_bound._low"), v).alias("_value"))
+              .agg(F.count("*").alias("_count")))
+    up_to = F.sum("_count").over(Window.partitionBy(*g, "_p").orderBy(F.asc_nulls_first("_value")))
+    ranked = counts.withColumn("_end", up_to)
+    picked = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        place = (F.col("n") - 1) * F.lit(float(p))
+        lower, upper = (F.max(F.when((F.col("_p") == i) & (at < F.col("_end")) & (at >= F.col("_end") - F.col("_count")), v))
+                        for at in (F.floor(place), F.ceil(place)))
+        share = F.max(place - F.floor(place))
+        picked.append(F.when(share == 0, lower).otherwise(lower + (upper - lower) * share).alias(name))
+    return ranked.groupBy(*g, "n").agg(*picked)
 
 
 def approx_quantiles(

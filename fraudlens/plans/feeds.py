@@ -95,7 +95,18 @@ def feed_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_feeds(*[audits.repeat_audit(read_table(spark, data_dir, t), t) for t in FEED_TABLES])
 
 
+def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each raw extract that arrived after a record with a later time."""
+    def late(feed: str, time: str) -> DataFrame:
+        found = audits.late_records(read_table(spark, data_dir, f"{feed}_arrivals"),
+                                    read_table(spark, data_dir, f"{feed}_feed"), time)
+        return found.select(F.lit(f"{feed}_feed").alias("feed_table"), "*")
+
+    return late("card", "Time").union(late("bank", "step"))
+
+
 JOBS = (
+    "late_record_audit",
     "batch_standardize_feeds",
     "profile_feeds",
     "feed_fraud_rate",

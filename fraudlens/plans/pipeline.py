@@ -8,7 +8,6 @@ data folder and write into a new folder under the cluster's shared folder.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +22,13 @@ from fraudlens.schemas import BANK_FEED, CARD_FEED, FeedSpec
 from fraudlens.sources import files
 from fraudlens.sources.messages import read_message_folder, read_message_log, write_message_folder
 from fraudlens.sources.store import ParquetStore, detail_columns
-from fraudlens.sources.tables import new_work_dir, read_table
-from fraudlens.streaming.ingest import drain, ingest
+from fraudlens.sources.tables import new_work_dir, read_registry, read_table, table_path
+from fraudlens.streaming.ingest import drain, fan_out, ingest
 from fraudlens.streaming.totals import write_running_totals
 
 SAMPLE_CAP, SAMPLE_FRACTION, SAMPLE_SEED = 1000, 0.1, 42
-MESSAGE_LOG_FILE = "message_log.parquet"
+# Files of the message log that one micro-batch takes.
+FILES_PER_BATCH = 100
 TOTALS_STREAM_SCHEMA = "is_fraud int, data_source string, transaction_count bigint, total_amount double"
 # A message log holds each (topic, partition, offset) once.
 MESSAGE_IDENTITY = ["topic", "partition_no", "msg_offset"]
@@ -88,8 +88,8 @@ def ingest_log(messages: DataFrame, store_root: str, checkpoint: str, *, reset:
 
 def _ingest_message_log(spark: SparkSession, data_dir: str) -> ParquetStore:
     work = new_work_dir(spark, "ingest")
-    stream = read_message_log(spark, data_dir, streaming=True, file_name=MESSAGE_LOG_FILE,
-                              max_files_per_trigger=1)
+    stream = read_message_log(spark, table_path(data_dir, "message_log"), streaming=True,
+                              max_files_per_trigger=FILES_PER_BATCH)
     return ingest_log(stream, f"{work}/store", f"{work}/checkpoint", reset=True)
 
 
@@ -104,26 +104,40 @@ def ingest_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill(messages: DataFrame, store: ParquetStore) -> DataFrame:
-    """Rebuild the store's detail table from a whole (batch) message log.
+    """Rebuild the store's detail and summary tables from a whole (batch) message log.
 
     Every message becomes one row, republished copies included. Ids run from
-    1; the table is replaced, so running again gives the same rows.
+    1; both tables are replaced, so running again gives the same rows.
     """
     rows = standardize_messages(messages, keep=MESSAGE_IDENTITY).persist()
     try:
         n = rows.count()
         ids = assign_ids(rows, 0, MESSAGE_IDENTITY, unique_order=True)
-        store.replace_detail(detail_columns(ids), f"backfill-{uuid.uuid4().hex}", 1, n)
+        now = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+        summary = agg.batch_summary(rows, None).withColumns(
+            {"batch_id": F.lit(0).cast("long"), "processed_timestamp": now})
+        summary = assign_ids(summary, 0, ["is_fraud", "data_source"], unique_order=True)
+        store.replace(detail_columns(ids), summary, n, summary.count())
     finally:
         rows.unpersist()
     return store.detail()
 
 
-def backfill_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a store's detail table from the whole message log."""
+def _backfilled_store(spark: SparkSession, data_dir: str) -> ParquetStore:
     store = ParquetStore(spark, f"{new_work_dir(spark, 'backfill')}/store")
     store.reset()
-    return backfill(spread(read_table(spark, data_dir, "message_log")), store)
+    backfill(spread(read_table(spark, data_dir, "message_log")), store)
+    return store
+
+
+def backfill_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a store's tables from the whole message log; return the detail table."""
+    return _backfilled_store(spark, data_dir).detail()
+
+
+def backfill_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a store's tables from the whole message log; return the summary table."""
+    return _backfilled_store(spark, data_dir).summary()
 
 
 def assign_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +191,7 @@ def score_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     log = spread(read_table(spark, data_dir, "message_log"))
     scorer = train_message_scorer(log)
     work = new_work_dir(spark, "scored-ingest")
-    stream = read_message_log(spark, data_dir, streaming=True, file_name=MESSAGE_LOG_FILE)
+    stream = read_message_log(spark, table_path(data_dir, "message_log"), streaming=True)
     store = ingest_log(stream, f"{work}/store", f"{work}/checkpoint", reset=True,
                        scorer=scorer, score_inputs=SCORE_INPUTS)
     return store.summary()
@@ -188,17 +202,58 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "running-totals")
     # Totals exist, empty, before the first micro-batch replaces them.
     spark.createDataFrame([], TOTALS_STREAM_SCHEMA).write.parquet(f"{work}/totals")
-    stream = read_message_log(spark, data_dir, streaming=True, file_name=MESSAGE_LOG_FILE)
+    stream = read_message_log(spark, table_path(data_dir, "message_log"), streaming=True)
     drain(write_running_totals(stream, f"{work}/totals", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/totals")
 
 
+def split_by_source(messages: DataFrame, tags: list[str], root: str, checkpoint: str) -> dict[str | None, str]:
+    """Drain a message stream into one table per source tag and one for all other rows.
+
+    Returns each table's folder by tag, the leftover table's under None. Every
+    micro-batch has a folder of its own in a table, so one that is repeated
+    after a failure replaces its rows.
+    """
+    spark = messages.sparkSession
+    rows = standardize_messages(messages)
+    tables = {tag: f"{root}/source-{i}" for i, tag in enumerate([*tags, None])}
+
+    def writer(tag: str | None):
+        known = F.coalesce(F.col("data_source").isin(tags), F.lit(False))
+        wanted = ~known if tag is None else F.col("data_source") == tag
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.where(wanted).write.mode("overwrite").parquet(f"{tables[tag]}/batch={batch_id}")
+        return write
+
+    for path in tables.values():
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{path}/batch=-1")
+    for query in fan_out(rows, {path.rsplit("/", 1)[-1]: writer(tag) for tag, path in tables.items()}, checkpoint):
+        drain(query)
+    return tables
+
+
+def split_stream_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed each registered source's transactions to a table of its own, the rest to a leftover table."""
+    work = new_work_dir(spark, "split")
+    # The registry is configuration with one row per source.
+    tags = [r[0] for r in read_registry(spark, data_dir).select("data_source").dropna().distinct().collect()]
+    stream = read_message_log(spark, table_path(data_dir, "message_log"), streaming=True)
+    out = None
+    for tag, path in split_by_source(stream, tags, work, f"{work}/checkpoint").items():
+        table = spark.read.parquet(path).select(
+            F.lit(tag).cast("string").alias("destination"), "partition_no", "msg_offset", "transaction_time",
+            "transaction_amount", "is_fraud", "data_source")
+        out = table if out is None else out.union(table)
+    return out
+
+
 def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the canonical rows of each micro-batch while draining the log."""
     from fraudlens.streaming.ingest import console_preview, standardize_stream
 
     work = new_work_dir(spark, "console")
-    stream = read_message_log(spark, data_dir, streaming=True, file_name=MESSAGE_LOG_FILE)
+    stream = read_message_log(spark, table_path(data_dir, "message_log"), streaming=True)
     drain(console_preview(standardize_stream(stream), f"{work}/checkpoint"))
     return standardize_messages(read_table(spark, data_dir, "message_log"))
 
@@ -260,9 +315,11 @@ JOBS = (
     "ingest_message_stream",
     "ingest_batch_summaries",
     "backfill_from_messages",
+    "backfill_batch_summaries",
     "assign_store_ids",
     "ingest_and_report",
     "stream_running_totals",
+    "split_stream_by_source",
     "stream_console_preview",
     "daily_fraud_report",
     "export_fraud_totals",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens.operators import aggregates as agg
 from fraudlens.operators import audits, enrich, presentation
 from fraudlens.operators.quantiles import approx_quantiles
+from fraudlens.sources.store import query_tables
 from fraudlens.sources.tables import read_registry, read_table
 
 DETAIL = "txn_detail"
@@ -158,7 +159,24 @@ def approx_median_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
                             [0.5], ["median_amount"])
 
 
+# Stored frauds above the average transaction that the summaries record for their source.
+FRAUDS_ABOVE_AVERAGE = """
+SELECT t.id, t.data_source, t.transaction_amount, a.source_average
+FROM transactions t
+JOIN (SELECT data_source, sum(total_amount) / sum(transaction_count) AS source_average
+      FROM transaction_summary GROUP BY data_source HAVING sum(transaction_count) <> 0) a
+  ON t.data_source = a.data_source
+WHERE t.is_fraud = 1 AND t.transaction_amount > a.source_average
+"""
+
+
+def query_store(spark: SparkSession, data_dir: str, sql: str = FRAUDS_ABOVE_AVERAGE) -> DataFrame:
+    """Answer a question in SQL over the stored transactions and their summaries."""
+    return query_tables(detail(spark, data_dir), read_table(spark, data_dir, "txn_batch_summary"), sql)
+
+
 JOBS = (
+    "query_store",
     "fraud_summary",
     "headline_stats",
     "class_counts",

@@ -23,6 +23,8 @@ def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType | None =
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     reader = reader.option("encoding", "UTF-8").option("multiLine", multi_line)
+    # A quote inside quoted text is doubled; a backslash is a plain character.
+    reader = reader.option("quote", '"').option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

@@ -29,6 +29,10 @@ def read_message_log(spark: SparkSession, path: str, *, streaming: bool = False,
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(MESSAGE_LOG_SCHEMA)
+    if streaming:
+        # A stream reads a plain path only if it is a folder; a pattern matches a single file too.
+        path = path.rstrip("/")
+        path = f"{path[:-1]}[{path[-1]}]"
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     if streaming and max_files_per_trigger:

@@ -11,6 +11,7 @@ ledger's largest id.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from fraudlens.operators.joins import join_small
 from fraudlens.schemas import DETAIL_SCHEMA, SUMMARY_SCHEMA
 
 RUN, BATCH = "_run", "_batch"
+# Runs named so replace everything committed before them.
+REPLACEMENT = "replacement-"
 _PARTS = [T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())]
 LEDGER_SCHEMA = T.StructType(
     _PARTS
@@ -69,10 +72,14 @@ class ParquetStore:
         for path, schema in ((self.detail_path, _stored(DETAIL_SCHEMA)),
                              (self.summary_path, _stored(SUMMARY_SCHEMA)),
                              (self.ledger_path, LEDGER_SCHEMA)):
-            self._empty(schema).write.mode("overwrite").partitionBy(RUN, BATCH).parquet(path)
+            (self._empty(schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(RUN, BATCH).parquet(path))
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        """Batches whose rows count: the latest replacement and what was written since."""
+        every = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        latest = every.where(F.col(RUN).startswith(REPLACEMENT)).agg(F.max("committed_at")).first()[0]
+        return every if latest is None else every.where(F.col("committed_at") >= F.lit(latest))
 
     def _committed(self, path: str, schema: T.StructType) -> DataFrame:
         rows = self.spark.read.schema(_stored(schema)).parquet(path)
@@ -118,18 +125,14 @@ class ParquetStore:
         ).withColumn("committed_at", F.current_timestamp())
         self._write(entry.select(*LEDGER_SCHEMA.names), self.ledger_path)
 
-    def replace_detail(self, detail: DataFrame, run: str, first_id: int, last_id: int) -> None:
-        """Replace the whole detail table with ``detail`` as one committed batch."""
-        tag = [F.lit(run).alias(RUN), F.lit(0).cast("long").alias(BATCH)]
-        detail.select(*DETAIL_SCHEMA.names, *tag).write.mode("overwrite").partitionBy(RUN, BATCH).parquet(
-            self.detail_path)
-        entry = self.spark.createDataFrame(
-            [(run, 0, first_id, last_id, None, None)],
-            "_run string, _batch long, detail_first long, detail_last long, "
-            "summary_first long, summary_last long",
-        ).withColumn("committed_at", F.current_timestamp())
-        entry.select(*LEDGER_SCHEMA.names).write.mode("overwrite").partitionBy(RUN, BATCH).parquet(
-            self.ledger_path)
+    def replace(self, detail: DataFrame, summary: DataFrame, n_detail: int, n_summary: int) -> None:
+        """Replace both tables with one batch, whose ids run from 1.
+
+        The new rows are written beside the old ones. They take their place
+        with the ledger row, the last write, so a failure before it leaves the
+        store as it was.
+        """
+        self.write_batch(f"{REPLACEMENT}{uuid.uuid4().hex}", 0, detail, summary, (1, n_detail), (1, n_summary))
 
 
 def query_store(store: ParquetStore, sql: str) -> DataFrame:
@@ -139,9 +142,14 @@ def query_store(store: ParquetStore, sql: str) -> DataFrame:
     ``transaction_summary``; filters and aggregates in ``sql`` are planned
     against the Parquet scans like any other query.
     """
-    store.detail().createOrReplaceTempView("transactions")
-    store.summary().createOrReplaceTempView("transaction_summary")
-    return store.spark.sql(sql)
+    return query_tables(store.detail(), store.summary(), sql)
+
+
+def query_tables(transactions: DataFrame, summary: DataFrame, sql: str) -> DataFrame:
+    """Run Spark SQL over ``transactions`` and ``transaction_summary``, given as DataFrames."""
+    transactions.createOrReplaceTempView("transactions")
+    summary.createOrReplaceTempView("transaction_summary")
+    return transactions.sparkSession.sql(sql)
 
 
 def detail_columns(rows: DataFrame) -> DataFrame:

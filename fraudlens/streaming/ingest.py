@@ -142,9 +142,12 @@ def ingest(messages: DataFrame, store: ParquetStore, checkpoint: str, *,
 
 def console_preview(canonical: DataFrame, checkpoint: str, *, available_now: bool = True,
                     rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch of canonical rows for a person watching."""
-    w = (canonical.writeStream.format("console").outputMode("append")
-         .option("numRows", rows).option("truncate", False).option("checkpointLocation", checkpoint))
+    """Print the first rows of each micro-batch for a person watching; only those reach the driver."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.show(rows, truncate=False)
+
+    w = canonical.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 

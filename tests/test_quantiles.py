@@ -31,14 +31,14 @@ def _brute(values, p):
     return xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
 
 
-@pytest.mark.parametrize("parts,limit", [(1, 0), (3, 0), (16, 0), (8, 10**9)])
-def test_exact_matches_brute_force(spark, parts, limit):
+@pytest.mark.parametrize("accuracy", [20, 500, 10_000])
+def test_exact_matches_brute_force(spark, accuracy):
     rows = _data()
     df = spark.createDataFrame(rows, "g string, k int, x double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     names = ["p0", "q1", "med", "q3", "p100"]
-    got = {(r.g, r.k): r for r in exact_quantiles(df, ["g", "k"], "x", probs, names, partitions=parts,
-                                                   in_memory_limit=limit).collect()}
+    got = {(r.g, r.k): r for r in exact_quantiles(df, ["g", "k"], "x", probs, names,
+                                                   accuracy=accuracy).collect()}
     groups = {}
     for g, k, x in rows:
         groups.setdefault((g, k), []).append(x)
