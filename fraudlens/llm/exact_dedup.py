@@ -39,10 +39,12 @@ def exact_groups(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         "group", F.lit(True).alias("open"))
 
     # Every row is written once. Only texts whose length and beginning repeat go on.
+    # The join moves each text once; the lower-cased copy is made after it.
     rest = F.when(F.col("open"), F.col("whole"))
-    first = (docs.select(F.struct(*carried).alias("doc"), head.alias("group"),
-                         ascii_lower(text).cast("binary").alias("whole"))
+    first = (docs.select(F.struct(*docs.columns).alias("all"), head.alias("group"))
              .join(repeated, "group", "left")
+             .select(F.struct(*[F.col("all")[c].alias(c) for c in carried]).alias("doc"), "group", "open",
+                     ascii_lower(F.coalesce("all.text", F.lit(""))).cast("binary").alias("whole"))
              .select("doc", F.monotonically_increasing_id().alias("row"), F.unhex(F.sha2("whole", 256)).alias("sha"),
                      F.when(F.col("open"), F.col("group")).alias("group"), rest.alias("rest")))
     path = new_work_dir(spark, "exact-dedup")
