@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 
 # Characters handled at once; bounds a worker's memory whatever the batch.
-CHUNK_CHARS = 3_000_000
+CHUNK_CHARS = 1_000_000
 # Pieces up to this many bytes are merged as matrix rows, longer ones singly.
 ROW_BYTES = 64
 NO_RANK = np.int32(2**31 - 1)
