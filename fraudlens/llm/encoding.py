@@ -8,33 +8,46 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlens.llm import lexicon
 from fraudlens.llm.bpe import chunks, encode_texts, vocabulary
 from fraudlens.sources.tables import read_table
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids",
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", decoded: str | None = None,
            max_words: int = lexicon.MAX_WORDS) -> DataFrame:
     """Add the token ids of a text column, as little-endian unsigned 32-bit integers.
 
     Frequent words of the column are looked up in a lexicon that is built first,
-    all others are merged exactly. A null or empty text has no ids. A column
-    already called ``ids`` is replaced; all other columns and rows stay.
+    all others are merged exactly. A null or empty text has no ids. With
+    ``decoded``, the text of the ids is added under that name in the same pass.
+    Columns named like a result are replaced; all other columns and rows stay.
     """
     words = lexicon.ship(docs.select(F.col(text).alias("text")), tokenizer, max_words)
+    added = [T.StructField(ids, T.BinaryType())] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+    kept = [f for f in docs.schema.fields if f.name not in (ids, decoded)]
+    schema = T.StructType(kept + added)
 
-    @F.pandas_udf("binary")
-    def to_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(tokenizer)
         merge = partial(lexicon.shipped(words).encode_distinct, vocab)
         for batch in batches:
-            yield pd.Series([x.astype("<u4").tobytes() for part in chunks(batch)
-                             for x in encode_texts(vocab, part, merge)], dtype=object)
+            at = 0
+            # Small batches go back, however large the one that came.
+            for part in chunks(pd.Series(batch.column(text).to_pylist(), dtype=object)):
+                coded = encode_texts(vocab, part, merge)
+                columns = [batch.column(f.name).slice(at, len(part)) for f in kept]
+                columns.append(pa.array([x.astype("<u4").tobytes() for x in coded], pa.binary()))
+                if decoded:
+                    columns.append(pa.array(map(vocab.decode, coded), pa.string()))
+                at += len(part)
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return docs.withColumn(ids, to_ids(F.col(text)))
+    return docs.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -53,7 +66,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its token count and digests of both results."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    both = decode(encode(docs, path), path)
+    both = encode(docs, path, decoded="decoded")
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

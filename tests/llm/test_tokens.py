@@ -68,6 +68,8 @@ def test_encode_decode_keep_rows_and_columns(spark):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert bytes(row.ids) == np.array(ids, "<u4").tobytes()
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    at_once = encoding.encode(docs, WORD, decoded="decoded").orderBy("doc_id").collect()
+    assert [(r.text, r.ids, r.decoded) for r in at_once] == [(r.text, r.ids, r.decoded) for r in rows]
     assert encoding.encode(docs.limit(0), WORD).count() == 0
 
 
