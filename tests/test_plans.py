@@ -52,13 +52,13 @@ def test_source_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(data_source), EqualTo(data_source,bank_sim)]" in text
 
 
-def test_distributed_quantiles_reuse_one_range_exchange(spark):
+def test_exact_quantiles_shuffle_counts_not_values(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("x"))
-    q = exact_quantiles(df, ["g"], "x", [0.5], ["m"], in_memory_limit=0)
-    q.collect()
-    plan = _plan(q)
-    assert plan.count("rangepartitioning") >= 1
-    assert "ReusedExchange" in plan or "ReusedQueryStage" in plan or "ReusedExchange" in _formatted(q)
+    plan = exact_quantiles(df, ["g"], "x", [0.5], ["m"])._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    first = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    # What is shuffled first has been counted within its task.
+    assert "partial_count" in lines[first + 1] and "rangepartitioning" not in plan
 
 
 def test_decode_is_exact_under_recommended_code_size_limit(spark):
