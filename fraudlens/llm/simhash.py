@@ -152,7 +152,11 @@ def keep_one(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """
     marked, roots = rooted(docs.select(F.struct(*docs.columns).alias("doc"), "text"), words)
     kept = roots.groupBy("root").agg(F.min("least").alias("least")).select("least.row")
-    return marked.join(kept, "row", "left_semi").select("doc.*")
+    # Only row numbers are shuffled here. Written, the dropped ones have a known size, so
+    # Spark broadcasts them if they are few and moves no text; many are joined by a shuffle.
+    path = new_work_dir(docs.sparkSession, "near-dropped")
+    marked.select("row").join(kept, "row", "left_anti").write.parquet(path)
+    return marked.join(docs.sparkSession.read.parquet(path), "row", "left_anti").select("doc.*")
 
 
 def rooted(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
