@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlens.operators import audits
+from fraudlens.operators import audits, card_measures, payments
 from fraudlens.operators.aggregates import label_rate
 from fraudlens.operators.sampling import head_rows
 from fraudlens.operators.standardize import standardize_feed, union_feeds
@@ -105,7 +105,31 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late("card", "Time").union(late("bank", "step"))
 
 
+def recipient_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank payment with how often, how much and by how many its recipient was paid within 24 hours."""
+    return payments.recipient_velocity(read_table(spark, data_dir, "bank_feed"))
+
+
+def trace_fraud_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that the money of fraudulent bank payments may have reached, and when first."""
+    return payments.trace_money(read_table(spark, data_dir, "bank_feed"))
+
+
+def card_fraud_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each measured column of the card extract goes with fraud."""
+    return card_measures.fraud_drivers(read_table(spark, data_dir, "card_feed"))
+
+
+def card_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each card transaction is, judged without fraud labels."""
+    return card_measures.anomaly_scores(read_table(spark, data_dir, "card_feed"))
+
+
 JOBS = (
+    "recipient_velocity",
+    "trace_fraud_money",
+    "card_fraud_drivers",
+    "card_anomaly_scores",
     "late_record_audit",
     "batch_standardize_feeds",
     "profile_feeds",

@@ -23,6 +23,7 @@ from fraudlens.sources import files
 from fraudlens.sources.messages import read_message_folder, read_message_log, write_message_folder
 from fraudlens.sources.store import ParquetStore, detail_columns
 from fraudlens.sources.tables import new_work_dir, read_registry, read_table, table_path
+from fraudlens.streaming.alerts import ALERT_SCHEMA, write_fraud_alerts
 from fraudlens.streaming.ingest import drain, fan_out, ingest
 from fraudlens.streaming.totals import write_running_totals
 
@@ -207,6 +208,15 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/totals")
 
 
+def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per fraudulent transaction of the message log, raised as its messages stream in."""
+    work = new_work_dir(spark, "alerts")
+    stream = read_message_log(spark, table_path(data_dir, "message_log"), streaming=True,
+                              max_files_per_trigger=FILES_PER_BATCH)
+    drain(write_fraud_alerts(stream, f"{work}/alerts", f"{work}/checkpoint"))
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
+
+
 def split_by_source(messages: DataFrame, tags: list[str], root: str, checkpoint: str) -> dict[str | None, str]:
     """Drain a message stream into one table per source tag and one for all other rows.
 
@@ -320,6 +330,7 @@ JOBS = (
     "ingest_and_report",
     "stream_running_totals",
     "split_stream_by_source",
+    "stream_fraud_alerts",
     "stream_console_preview",
     "daily_fraud_report",
     "export_fraud_totals",
