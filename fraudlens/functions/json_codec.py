@@ -8,7 +8,10 @@ a quoted ``"NaN"`` amount, or the bare ``NaN`` token.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,18 @@ def encode_json(*cols: str | Column) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "true"})
 
 
+def bare_nan(text: Column, columns: Sequence[str]) -> Column:
+    """Encoded rows with each NaN of the given number columns as the bare token, not as text.
+
+    Quotes inside a value are escaped, so the pattern matches keys only.
+    """
+    if not columns:
+        return text
+    key = "|".join(map(re.escape, columns))
+    has_nan = reduce(or_, [F.isnan(F.col(_quote(c))) for c in columns])
+    return F.when(has_nan, F.regexp_replace(text, f'("(?:{key})":)"NaN"', "$1NaN")).otherwise(text)
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

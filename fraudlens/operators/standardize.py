@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import unify_amount, unify_label, unify_time
-from fraudlens.functions.json_codec import decode_envelope, encode_json
+from fraudlens.functions.json_codec import bare_nan, decode_envelope, encode_json
 from fraudlens.schemas import ENVELOPE, ENVELOPE_BY_COLUMN, STANDARDIZE_COLUMNS, FeedSpec
 
 MESSAGE_KEYS = ["partition_no", "msg_offset"]
@@ -37,7 +37,8 @@ def encode_messages(df: DataFrame, tag: str | None = None) -> DataFrame:
     """
     if tag is not None:
         df = tag_source(df, tag)
-    return df.select(encode_json(*[F.col(c) for c in df.columns]).alias("value"))
+    numbers = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
+    return df.select(bare_nan(encode_json(*[F.col(c) for c in df.columns]), numbers).alias("value"))
 
 
 def parse_messages(

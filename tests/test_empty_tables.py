@@ -8,7 +8,8 @@ from fraudlens.plans.catalog import jobs
 
 from .conftest import data_dir
 
-TABLES = ["card_feed", "bank_feed", "message_log", "txn_detail", "txn_batch_summary"]
+TABLES = ["card_feed", "bank_feed", "message_log", "txn_detail", "txn_batch_summary",
+          "card_arrivals", "bank_arrivals"]
 
 
 @pytest.fixture(scope="module")

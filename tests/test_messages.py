@@ -1,9 +1,11 @@
 """Decoding and standardising single messages, including broken ones."""
 
+import json
+
 import pytest
 
 from fraudlens.operators.audits import quarantine_bad_messages
-from fraudlens.operators.standardize import parse_messages, standardize_messages
+from fraudlens.operators.standardize import encode_messages, parse_messages, standardize_messages
 
 # (message, expected (time, amount, label), expected is_corrupt)
 CASES = [
@@ -80,3 +82,14 @@ def test_out_of_range_integer_is_mistyped(spark):
     r = parse_messages(_log(spark, ['{"Class": 2147483648}', '{"Class": -2147483648}'])).collect()
     assert [(x.Class, x.is_corrupt) for x in sorted(r, key=lambda x: x.msg_offset)] == [
         (None, True), (-2147483648, False)]
+
+
+def test_nan_is_published_as_a_number(spark):
+    # Made-up rows; the text column imitates an encoded NaN.
+    rows = spark.createDataFrame([(float("nan"), 1.5, '"Amount":"NaN"'), (2.0, None, "NaN")],
+                                 "Amount double, Time double, note string")
+    texts = [r.value for r in encode_messages(rows, "card").collect()]
+    assert texts[0].startswith('{"Amount":NaN,"Time":1.5,')
+    assert [json.loads(t)["note"] for t in texts] == ['"Amount":"NaN"', "NaN"]
+    parsed = parse_messages(encode_messages(rows, "card"), ["Time", "card_amount"], keep=())
+    assert not any(r.is_corrupt for r in parsed.collect())
