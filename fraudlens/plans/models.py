@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.models import bank_features, card_features, held_out, score, train_scorer
-from fraudlens.sources.tables import read_table
+from fraudlens.sources.tables import new_work_dir, read_table
 
 
 def _distinct_records(df: DataFrame) -> DataFrame:
-    # Rows sharing a source key are copies of one record.
-    return df.dropDuplicates(["source_key"])
+    # Rows sharing a source key are copies of one record. Training reads them
+    # many times, so they are written once, which needs no cache to release.
+    path = new_work_dir(df.sparkSession, "records")
+    df.dropDuplicates(["source_key"]).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 SCORES_SCHEMA = "source_key bigint, fraud_score double"
@@ -25,7 +28,6 @@ def card_fraud_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     """Fraud score for every labelled card record, trained without the held-out fifth."""
     card = _distinct_records(read_table(spark, data_dir, "card_feed").where(F.col("Class").isNotNull()))
     data, feats = card_features(card)
-    data = data.persist()
     train = data.where(~held_out(F.col("source_key")))
     if train.isEmpty():
         return _no_scores(spark)
@@ -37,7 +39,6 @@ def bank_fraud_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     """Fraud score for every bank record, trained without the held-out fifth."""
     bank = _distinct_records(read_table(spark, data_dir, "bank_feed").where(F.col("isFraud").isNotNull()))
     data, feats = bank_features(bank)
-    data = data.persist()
     train = data.where(~held_out(F.col("source_key")))
     if train.isEmpty():
         return _no_scores(spark)
