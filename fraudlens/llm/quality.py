@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.bpe import chunks
 from fraudlens.llm.ngrams import BUCKETS, word_grams
+from fraudlens.llm.texts import ascii_lower
 from fraudlens.sources.tables import new_work_dir, read_table
 
-# The target model is learned from at most this many labelled documents.
+# The target model is learned from at most this many labelled texts.
 MAX_TARGETS = 20_000
 # N-grams expected less often than this in the target texts say nothing about a document.
 LEAST_EXPECTED = 30
@@ -36,11 +37,16 @@ SEED = 17
 def log_ratios(docs: DataFrame, targets: DataFrame, max_targets: int = MAX_TARGETS) -> np.ndarray:
     """Log-ratio of each n-gram bucket's share in target texts to its share in all texts.
 
-    ``targets`` lists the ``doc_id`` of good documents, of which at most
+    ``targets`` lists the ``doc_id`` of good documents. Of their texts at most
     ``max_targets``, drawn by a hash, are used. All texts count as raw text.
+    Texts that are equal but for the case of A to Z count once, and are a target
+    if any copy is, so the number of copies changes no ratio.
     """
-    drawn = (targets.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-             .limit(max_targets).withColumn("target", F.lit(True)))
+    key = F.xxhash64(ascii_lower(F.coalesce("text", F.lit("")))).alias("key")
+    drawn = (docs.select("doc_id", key).join(targets.select("doc_id"), "doc_id", "left_semi")
+             .select("key").distinct().orderBy("key").limit(max_targets).withColumn("target", F.lit(True)))
+    # Copies are combined before the shuffle, which moves each text at most once per task.
+    texts = docs.groupBy(key).agg(F.first("text").alias("text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, BUCKETS), np.int64)
@@ -51,7 +57,7 @@ def log_ratios(docs: DataFrame, targets: DataFrame, max_targets: int = MAX_TARGE
         bucket = np.flatnonzero(total.sum(0))
         yield pd.DataFrame({"bucket": bucket, "other": total[0, bucket], "good": total[1, bucket]})
 
-    counts = (docs.join(F.broadcast(drawn), "doc_id", "left")
+    counts = (texts.join(F.broadcast(drawn), "key", "left")
               .select("text", F.coalesce("target", F.lit(False)).alias("target"))
               .mapInPandas(count, "bucket int, other long, good long")
               .groupBy("bucket").agg(F.sum("good").alias("good"), F.sum(F.expr("good + other")).alias("raw")).toPandas())

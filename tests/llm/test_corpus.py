@@ -156,6 +156,20 @@ def test_resampling_keeps_what_resembles_the_targets(spark):
     assert quality.resample(docs.limit(0), targets).count() == 0
 
 
+def test_copies_do_not_make_a_text_unlike_the_targets(spark):
+    rng = random.Random(10)
+    words = [f"{a}{b}" for a in "bcdfghklmn" for b in ("a", "e", "i", "o", "u", "an", "en", "in", "on", "un")]
+    texts = [" ".join(rng.choice(words) for _ in range(80)) for _ in range(400)]
+    copied = " ".join(f"{rng.choice(words)}x" for _ in range(80))
+    labelled = " ".join(f"{rng.choice(words)}y" for _ in range(80))
+    texts += [copied, copied.upper()] * 100 + [labelled] * 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    targets = spark.createDataFrame([(i,) for i in [*range(0, 400, 2), 700]], "doc_id long")
+    assert quality.resample(docs, targets).where("log_weight < -5").count() == 0
+    once = quality.log_ratios(docs.where("doc_id <= 400 OR doc_id = 700"), targets)
+    assert np.allclose(quality.log_ratios(docs, targets), once)
+
+
 @pytest.mark.parametrize("k", [1, 2, 500, 1999, 2000])
 def test_kth_largest(spark, k):
     values = [random.Random(9).gauss(0, 1) for _ in range(5)] * 100 + [random.Random(i).gauss(0, 50) for i in range(1500)]
