@@ -23,10 +23,10 @@ from fraudlens.sources.tables import new_work_dir, read_table
 
 # The target model is learned from at most this many labelled texts.
 MAX_TARGETS = 20_000
-# N-grams expected less often than this in the target texts say nothing about a document.
-LEAST_EXPECTED = 30
 # Added to the count of each n-gram, seen and expected.
-SMOOTHING = 10
+SMOOTHING = 1
+# Largest log-ratio of an n-gram, so that none rejects a document by occurring once.
+MOST_RATIO = 3.0
 # N-grams in the stretch that documents are weighed by.
 STRETCH = 100
 # Documents with a lower log-weight are not asked for.
@@ -63,9 +63,20 @@ def log_ratios(docs: DataFrame, targets: DataFrame, max_targets: int = MAX_TARGE
               .groupBy("bucket").agg(F.sum("good").alias("good"), F.sum(F.expr("good + other")).alias("raw")).toPandas())
     good, raw = np.zeros((2, BUCKETS))
     good[counts["bucket"]], raw[counts["bucket"]] = counts["good"], counts["raw"]
-    expected = raw * (good.sum() / max(raw.sum(), 1))
-    ratio = np.log((good + SMOOTHING) / (expected + SMOOTHING))
-    return np.where(expected >= LEAST_EXPECTED, ratio, 0.0)
+    return shrunk_ratios(good, raw)
+
+
+def shrunk_ratios(good: np.ndarray, raw: np.ndarray) -> np.ndarray:
+    """Log-ratio of each n-gram's count in target texts to the count expected from all texts.
+
+    Each is moved towards 0 by its own standard error: what is rare says little,
+    however large the corpus, and what is frequent in a small one still counts.
+    """
+    seen = good + SMOOTHING
+    expected = raw * (good.sum() / max(raw.sum(), 1)) + SMOOTHING
+    ratio = np.log(seen / expected)
+    sure = np.maximum(np.abs(ratio) - np.sqrt(1 / seen + 1 / expected), 0)
+    return np.sign(ratio) * np.minimum(sure, MOST_RATIO)
 
 
 def largest(keys: DataFrame, k: int) -> float | None:

@@ -170,6 +170,15 @@ def test_copies_do_not_make_a_text_unlike_the_targets(spark):
     assert np.allclose(quality.log_ratios(docs, targets), once)
 
 
+def test_a_repeated_word_is_rejected_in_a_small_table(spark):
+    rng = random.Random(11)
+    texts = [" ".join(rng.choice(["the", "of", "house", "water", "and"]) for _ in range(80)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "again " * 80])), "doc_id long, text string")
+    targets = spark.createDataFrame([(i,) for i in range(20)], "doc_id long")
+    rejected = quality.resample(docs, targets).where("log_weight < -5").collect()
+    assert [r.doc_id for r in rejected] == [60]
+
+
 @pytest.mark.parametrize("k", [1, 2, 500, 1999, 2000])
 def test_kth_largest(spark, k):
     values = [random.Random(9).gauss(0, 1) for _ in range(5)] * 100 + [random.Random(i).gauss(0, 50) for i in range(1500)]
