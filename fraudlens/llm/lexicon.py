@@ -117,8 +117,8 @@ def pack(words: list[bytes], vocab: Vocabulary) -> np.ndarray:
 def frequent_words(texts: DataFrame, tokenizer: str, max_words: int = MAX_WORDS) -> list[bytes]:
     """The most frequent words of the column ``text``, at most ``max_words``.
 
-    All texts are read. Occurrences count where a word repeats within a stretch
-    of text, which leaves out words seen once without shuffling them.
+    Every occurrence in every text counts. Each task adds up its own before the
+    shuffle, so a word costs one row per task.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocab = vocabulary(tokenizer)
@@ -126,7 +126,7 @@ def frequent_words(texts: DataFrame, tokenizer: str, max_words: int = MAX_WORDS)
             for part in chunks(batch["text"]):
                 found = vocab.pieces(part)
                 seen = np.bincount(found.code, minlength=len(found.start))
-                for_all = np.flatnonzero((seen > 1) & (found.length <= ROW_BYTES))
+                for_all = np.flatnonzero(found.length <= ROW_BYTES)
                 data, start, end = found.data.tobytes(), found.start, found.start + found.length
                 yield pd.DataFrame({"word": [data[start[i]:end[i]] for i in for_all], "n": seen[for_all]})
 

@@ -7,10 +7,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fraudlens.llm import bpe, encoding, packing, token_counts
-from fraudlens.llm.lexicon import Lexicon, pack
+from fraudlens.llm.lexicon import Lexicon, frequent_words, pack
 
 WORD = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -51,6 +52,11 @@ def test_empty_lexicon():
     assert found.find(np.frombuffer(b"a", np.uint8), np.array([0]), np.array([1])).tolist() == [-1]
 
 
+def test_words_spread_thinly_are_counted(spark):
+    texts = spark.range(0, 6, 1, 6).select(F.lit("thin words").alias("text"))
+    assert sorted(frequent_words(texts, WORD)) == [b"thin", b"words"]
+
+
 def test_every_prefix_is_counted():
     texts, library = odd_texts(400), Tokenizer.from_file(BYTE)
     found = token_counts.counter(BYTE).count(texts)
