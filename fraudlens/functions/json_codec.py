@@ -1,8 +1,9 @@
 """Encode rows as flat JSON messages and decode messages into the envelope.
 
-Decoding parses each envelope key as a ``variant`` first and then checks the
-JSON kind of its value. That gives exact answers to questions a typed parse
-gets wrong: a number sent where text belongs, a label written as ``1.0``,
+Number fields are parsed as doubles, and the parser itself reports a value of
+another kind. Text fields are parsed as ``variant``, because a typed parse would
+turn a number into text. That gives exact answers to questions a plain typed
+parse gets wrong: a number sent where text belongs, a label written as ``1.0``,
 a quoted ``"NaN"`` amount, or the bare ``NaN`` token.
 """
 
@@ -48,7 +49,7 @@ def _quote(name: str) -> str:
 
 
 def _parse_schema(fields: Sequence[EnvelopeField], names: Sequence[str]) -> str:
-    parts = [f"{_quote(n)}: variant" for n in names]
+    parts = [f"{_quote(n)}: {'variant' if f.kind == 'string' else 'double'}" for f, n in zip(fields, names)]
     parts.append(f"{CORRUPT_COLUMN}: string")
     return "struct<" + ", ".join(parts) + ">"
 
@@ -70,37 +71,27 @@ def variant_kind(v: Column) -> Column:
     )
 
 
-# Kind codes used inside the envelope decode; small integers keep the
-# generated code for dozens of fields compact.
-_NUMBER, _TEXT, _NULL, _OTHER = 1, 2, 3, 4
-_NUMBER_KINDS = ", ".join(f"'{k}'" for k in (*_INTEGER_KINDS, *_FLOAT_KINDS))
+def exceeds_long(v: Column) -> Column:
+    """Whether a JSON number is held as if it were beyond 64-bit integers."""
+    return F.coalesce(F.schema_of_variant(v).rlike(r"^DECIMAL\((19|[23][0-9]),0\)$|^DOUBLE$"), F.lit(False))
 
 
-def _kind_code_sql(name: str) -> str:
-    """Kind code from a ``schema_of_variant`` type name (NULL when absent)."""
-    return (
-        f"CASE WHEN {name} IS NULL THEN CAST(NULL AS INT) "
-        f"WHEN {name} IN ({_NUMBER_KINDS}) OR startswith({name}, 'DECIMAL') THEN {_NUMBER} "
-        f"WHEN {name} = 'STRING' THEN {_TEXT} WHEN {name} = 'VOID' THEN {_NULL} ELSE {_OTHER} END"
-    )
+def _plain_numbers(text: Column, fields: Sequence[EnvelopeField]) -> Column:
+    """JSON text in which number fields hold no NaN: the bare token becomes null, and
+    quoted text that the parser would take for a number becomes text that it rejects.
 
-
-def _raw_sql(v: str, k: str, kind: str) -> str:
-    """The JSON value as text or double, when its kind fits the field."""
-    if kind == "string":
-        return f"CASE WHEN {k} = {_TEXT} THEN variant_get({v}, '$', 'string') END"
-    return f"CASE WHEN {k} = {_NUMBER} THEN variant_get({v}, '$', 'double') END"
+    Quotes inside a value are escaped, so the patterns match keys only.
+    """
+    keys = "|".join(re.escape(f.key) for f in fields if f.kind != "string")
+    if not keys:
+        return text
+    key = f'("(?:{keys})"\\s*:\\s*)'
+    quoted = F.regexp_replace(text, key + '"[-+]?(?:NaN|INF|Infinity)"', '$1""')
+    return F.when(text.rlike("NaN|INF|Infinity"), F.regexp_replace(quoted, key + r"NaN\b", "$1null")).otherwise(text)
 
 
-def _typed_sql(d: str, k: str, kind: str) -> tuple[str, str]:
-    """SQL for (value, wrong_kind) from raw value ``d`` and kind code ``k``."""
-    if kind == "string":
-        return d, f"coalesce({k} IN ({_NUMBER}, {_OTHER}), false)"
-    if kind == "double":
-        return f"CASE WHEN NOT isnan({d}) THEN {d} END", f"coalesce({k} IN ({_TEXT}, {_OTHER}), false)"
-    integral = f"({d} = floor({d}) AND {d} BETWEEN {_INT_MIN} AND {_INT_MAX})"
-    return (f"CASE WHEN {integral} THEN CAST({d} AS INT) END",
-            f"coalesce({k} IN ({_TEXT}, {_OTHER}) OR (NOT isnan({d}) AND NOT {integral}), false)")
+def _integral(d: str) -> str:
+    return f"({d} = floor({d}) AND {d} BETWEEN {_INT_MIN} AND {_INT_MAX})"
 
 
 def is_one_value(text: Column) -> Column:
@@ -125,45 +116,37 @@ def decode_envelope(
     wrong-kind value is NULL; so is every field of a malformed message. The
     bare ``NaN`` token reads as NULL without marking the message.
 
-    The decode runs as staged projections (parse, kind, raw value, typed
-    value) so that each variant function runs once per field and row, which
-    also keeps the generated code small. Expressions are given as SQL text,
-    one call per stage, so building the plan stays cheap for wide envelopes.
+    One parse gives all fields and tells whether a number field held anything
+    else. Only integers and text need checks of their own, so the generated
+    code stays small enough to be compiled, however many fields there are. A
+    message is parsed a second time only to tell malformed from mistyped.
     """
-    keys = [f.key for f in fields]
-    n = len(fields)
-    slots = [f"_f{i}" for i in range(n)]
-    names = [f"_n{i}" for i in range(n)]
-    kinds = [f"_k{i}" for i in range(n)]
-    raws = [f"_d{i}" for i in range(n)]
-    kept = [_quote(c) for c in keep]
-    raw = F.from_json(
-        value,
-        _parse_schema(fields, keys),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"},
-    )
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+    slots = [f"_f{i}" for i in range(len(fields))]
+    raw = F.from_json(_plain_numbers(value, fields), _parse_schema(fields, [f.key for f in fields]), options)
     # Keys such as Amount and amount differ only in case, which Spark's
     # resolver treats as the same name; a positional cast renames them.
-    parsed = df.select(*keep, F.when(is_one_value(value), raw).cast(_parse_schema(fields, slots)).alias("_r"))
-    split = parsed.selectExpr(
-        *kept, f"_r IS NULL OR _r.{CORRUPT_COLUMN} IS NOT NULL AS is_malformed", "_r"
-    ).selectExpr(*kept, *[f"CASE WHEN NOT is_malformed THEN _r.{s} END AS {s}" for s in slots], "is_malformed")
-    named = split.selectExpr(*kept, *slots, *[f"schema_of_variant({s}) AS {m}" for s, m in zip(slots, names)],
-                             "is_malformed")
-    kinded = named.selectExpr(*kept, *slots, *[f"{_kind_code_sql(m)} AS {k}" for m, k in zip(names, kinds)],
-                              "is_malformed")
-    valued = kinded.selectExpr(*kept, *kinds, *[f"{_raw_sql(s, k, f.kind)} AS {d}"
-                                                for s, k, d, f in zip(slots, kinds, raws, fields)],
-                               "is_malformed")
-    typed = [_typed_sql(d, k, f.kind) for d, k, f in zip(raws, kinds, fields)]
-    values = valued.selectExpr(
-        *kept,
-        *[f"{v} AS {_quote(f.column)}" for (v, _), f in zip(typed, fields)],
-        "is_malformed",
-        "(" + " OR ".join(bad for _, bad in typed) + ") AS _bad",
-    )
-    return values.selectExpr(*kept, *[_quote(f.column) for f in fields], "is_malformed",
-                             "is_malformed OR _bad AS is_corrupt")
+    parsed = df.select(*keep, value.alias("_text"),
+                       F.when(is_one_value(value), raw).cast(_parse_schema(fields, slots)).alias("_r"))
+    unread = F.from_json("_text", _parse_schema([], []), options)[CORRUPT_COLUMN].isNotNull()
+    faulty = F.col("_r").isNull() | F.col(f"_r.{CORRUPT_COLUMN}").isNotNull()
+    split = parsed.select(*keep, "_r.*", faulty.alias("_faulty"),
+                          (F.col("_r").isNull() | (faulty & unread)).alias("is_malformed"))
+
+    values, wrong = [], ["_faulty"]
+    for slot, field in zip(slots, fields):
+        if field.kind == "string":
+            is_text = f"schema_of_variant({slot}) = 'STRING'"
+            read = f"CASE WHEN {is_text} THEN variant_get({slot}, '$', 'string') END"
+            wrong.append(f"coalesce(schema_of_variant({slot}) NOT IN ('STRING', 'VOID'), false)")
+        elif field.kind == "int":
+            read = f"CASE WHEN {_integral(slot)} THEN CAST({slot} AS INT) END"
+            wrong.append(f"coalesce(NOT {_integral(slot)}, false)")
+        else:
+            read = slot
+        values.append(f"{read} AS {_quote(field.column)}")
+    return split.selectExpr(*[_quote(c) for c in keep], *values, "is_malformed",
+                            "(" + " OR ".join(wrong) + ") AS is_corrupt")
 
 
 def parse_field_map(value: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.json_codec import parse_field_map, variant_kind
+from fraudlens.functions.json_codec import exceeds_long, parse_field_map, variant_kind
 from fraudlens.operators.standardize import parse_messages
 
 CONTENT = ["transaction_time", "transaction_amount", "is_fraud", "data_source"]
@@ -106,19 +106,32 @@ def message_field_profile(messages: DataFrame) -> DataFrame:
     """Which JSON keys each source's messages carry, and how values are written.
 
     Messages that are not one JSON object are skipped. ``data_source`` is
-    the message's ``data_source`` when that is JSON text, else NULL.
+    the message's ``data_source`` when that is JSON text, else NULL. A key that a
+    message repeats counts once, with its last value.
     """
-    m = messages.select(parse_field_map(F.col("value").cast("string")).alias("m")).where("m IS NOT NULL")
-    src_v = F.col("m")["data_source"]
-    src = F.when(variant_kind(src_v) == "text", F.variant_get(src_v, "$", "string"))
-    kv = m.select(src.alias("data_source"), F.explode("m").alias("field", "v"))
-    kind = F.coalesce(variant_kind(F.col("v")), F.lit("null"))
-    return kv.groupBy("data_source", "field").agg(
+    text = F.col("value").cast("string")
+    m = messages.select(text.alias("text"), parse_field_map(text).alias("m")).where("m IS NOT NULL").select(
+        "text", F.map_keys("m").alias("keys"), F.map_values("m").alias("values"))
+
+    def last(key: Column) -> Column:
+        return F.size("keys") - F.array_position(F.reverse("keys"), key).cast("int")
+
+    src_v = F.get("values", last(F.lit("data_source")))
+    src = F.when(F.array_contains("keys", "data_source") & (variant_kind(src_v) == "text"),
+                 F.variant_get(src_v, "$", "string"))
+    kv = m.select("text", src.alias("data_source"), "keys", "values",
+                  F.explode(F.array_distinct("keys")).alias("field")).withColumn("at", last(F.col("field")))
+    v = F.get("values", F.col("at"))
+    # Integers beyond 64 bits are held like decimals; the text tells how they were written.
+    written = F.get(F.map_values(F.from_json("text", "map<string, string>", {"allowSingleQuotes": "false"})), F.col("at"))
+    kind = F.coalesce(F.when(exceeds_long(v) & written.rlike("^-?[0-9]+$"), "integer").otherwise(variant_kind(v)),
+                      F.lit("null"))
+    return kv.select("data_source", "field", kind.alias("kind")).groupBy("data_source", "field").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(kind == "integer").alias("as_integer"),
-        F.count_if(kind == "decimal").alias("as_decimal"),
-        F.count_if(kind == "text").alias("as_text"),
-        F.count_if(kind.isin("null", "other")).alias("as_other"),
+        F.count_if(F.col("kind") == "integer").alias("as_integer"),
+        F.count_if(F.col("kind") == "decimal").alias("as_decimal"),
+        F.count_if(F.col("kind") == "text").alias("as_text"),
+        F.count_if(F.col("kind").isin("null", "other")).alias("as_other"),
     )
 
 

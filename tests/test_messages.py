@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from fraudlens.operators.audits import quarantine_bad_messages
+from fraudlens.operators.audits import message_field_profile, quarantine_bad_messages
 from fraudlens.operators.standardize import encode_messages, parse_messages, standardize_messages
 
 # (message, expected (time, amount, label), expected is_corrupt)
@@ -23,6 +23,10 @@ CASES = [
     ('{"Time":5.0,"Class":0.5}', (5.0, 0.0, 0), True),
     ('{"Time":"5","step":7}', (7.0, 0.0, 0), True),
     ('{"Amount":"NaN"}', (0.0, 0.0, 0), True),
+    ('{"Amount": "Infinity", "Time": 1}', (1.0, 0.0, 0), True),
+    ('{"type":"\\"Amount\\":\\"NaN\\"","Amount" : NaN,"other":NaN}', (0.0, 0.0, 0), False),
+    ('{"Amount":true,"step":null,"isFraud":[1]}', (0.0, 0.0, 0), True),
+    ('{"Amount":12345678901234567890,"Class":1e0}', (0.0, 12345678901234567890.0, 1), False),
     ('{"type":5,"Time":1.0}', (1.0, 0.0, 0), True),
     ('[{"Time":1.0}]', (0.0, 0.0, 0), True),
     ('{"note":"x","Time":2.0,"nested":{"a":[1,2]}}', (2.0, 0.0, 0), False),
@@ -93,3 +97,12 @@ def test_nan_is_published_as_a_number(spark):
     assert [json.loads(t)["note"] for t in texts] == ['"Amount":"NaN"', "NaN"]
     parsed = parse_messages(encode_messages(rows, "card"), ["Time", "card_amount"], keep=())
     assert not any(r.is_corrupt for r in parsed.collect())
+
+
+def test_field_profile_counts_keys_once_per_message(spark):
+    texts = ['{"a":1,"a":2.5,"data_source":"s"}', '{"a":12345678901234567890,"data_source":"s"}',
+             '{"a":-1234567890123456789012345678901234567890123,"b":1e3,"data_source":"s"}',
+             '{"a":12345678901234567890.0,"b":NaN,"data_source":"s"}', '{"a":null,"data_source":5,"b":"7"}', "[1]"]
+    rows = {(r.data_source, r.field): tuple(r)[2:] for r in message_field_profile(_log(spark, texts)).collect()}
+    assert rows == {("s", "a"): (4, 2, 2, 0, 0), ("s", "b"): (2, 0, 2, 0, 0), ("s", "data_source"): (4, 0, 0, 4, 0),
+                    (None, "a"): (1, 0, 0, 0, 1), (None, "b"): (1, 0, 0, 1, 0), (None, "data_source"): (1, 1, 0, 0, 0)}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators.quantiles import exact_quantiles
-from fraudlens.operators.standardize import filter_source
+from fraudlens.operators.standardize import filter_source, parse_messages, standardize_messages
 from fraudlens.plans.catalog import jobs
 
 from .conftest import data_dir
@@ -61,15 +61,15 @@ def test_exact_quantiles_shuffle_counts_not_values(spark):
     assert "partial_count" in lines[first + 1] and "rangepartitioning" not in plan
 
 
-def test_decode_is_exact_under_recommended_code_size_limit(spark):
-    from fraudlens.plans.catalog import expected_sql
+# The JIT does not compile methods with more bytecode.
+LARGEST_COMPILED_METHOD = 8000
 
-    from .compare import assert_same, duck
 
-    d = data_dir("odd")
-    old = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
-    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
-    try:
-        assert_same(jobs()["parse_messages"](spark, d), duck(d), expected_sql("parse_messages"))
-    finally:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", old)
+@pytest.mark.parametrize("decode", [parse_messages, standardize_messages])
+def test_generated_decode_can_be_compiled(spark, decode):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/message_log.parquet")
+    plan = decode(log)._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    code = debug.codegenStringSeq(plan)
+    assert code.size() > 0
+    assert all(code.apply(i)._3().maxMethodCodeSize() < LARGEST_COMPILED_METHOD for i in range(code.size()))
