@@ -27,27 +27,35 @@ def _fraud_rows() -> Column:
     return F.count_if(F.col("is_fraud") == 1)
 
 
+def label_totals(tx: DataFrame) -> DataFrame:
+    """Rows, amounts, and their sum, smallest and largest, per fraud label and source.
+
+    One small row per group; the counts, shares and means of a report all follow
+    from it, so the transactions are read once for any number of them.
+    """
+    return tx.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.count(AMOUNT).alias("amount_count"),
+        F.sum(AMOUNT).alias("total_amount"),
+        F.min(AMOUNT).alias("min_amount"),
+        F.max(AMOUNT).alias("max_amount"),
+    )
+
+
 def fraud_summary(tx: DataFrame) -> DataFrame:
     """Count, total, mean, min and max amount per fraud label and source.
 
     Equal rows are separate transactions. The NULL source is its own group.
     """
-    return (
-        tx.groupBy(*KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            F.sum(AMOUNT).alias("total_amount"),
-            F.min(AMOUNT).alias("min_amount"),
-            F.max(AMOUNT).alias("max_amount"),
-        )
-        .select(
-            *KEYS,
-            "transaction_count",
-            "total_amount",
-            F.try_divide(F.col("total_amount"), F.col("transaction_count")).alias("avg_amount"),
-            "min_amount",
-            "max_amount",
-        )
+    return summary_of(label_totals(tx))
+
+
+def summary_of(totals: DataFrame) -> DataFrame:
+    """``fraud_summary`` from ``label_totals``."""
+    return totals.select(
+        *KEYS, "transaction_count", "total_amount",
+        F.try_divide(F.col("total_amount"), F.col("transaction_count")).alias("avg_amount"),
+        "min_amount", "max_amount",
     )
 
 
@@ -74,44 +82,58 @@ def batch_summary(batch: DataFrame, score_col: str | None = None) -> DataFrame:
 
 def headline_stats(tx: DataFrame, tags: Sequence[str] = (CARD_TAG, BANK_TAG)) -> DataFrame:
     """Total rows, rows per expected source, fraud count and fraud rate."""
-    per_tag = [F.count_if(F.col("data_source") == F.lit(t)).alias(f"{t}_rows") for t in tags]
-    out = tx.agg(F.count(F.lit(1)).alias("total_rows"), *per_tag, _fraud_rows().alias("fraud_count"))
+    return headline_of(label_totals(tx), tags)
+
+
+def headline_of(totals: DataFrame, tags: Sequence[str] = (CARD_TAG, BANK_TAG)) -> DataFrame:
+    """``headline_stats`` from ``label_totals``."""
+    def rows(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("transaction_count"))), F.lit(0)).cast("long")
+
+    per_tag = [rows(F.col("data_source") == F.lit(t)).alias(f"{t}_rows") for t in tags]
+    out = totals.agg(rows(F.lit(True)).alias("total_rows"), *per_tag, rows(F.col("is_fraud") == 1).alias("fraud_count"))
     return out.select(
         "total_rows", *[f"{t}_rows" for t in tags], "fraud_count",
         percent(F.col("fraud_count"), F.col("total_rows")).alias("fraud_rate_pct"),
     )
 
 
-def _zero_filled_counts(tx: DataFrame, by: Sequence[str], labels: Sequence[int]) -> DataFrame:
+def _zero_filled_counts(totals: DataFrame, by: Sequence[str], labels: Sequence[int]) -> DataFrame:
     label = F.coalesce(F.col("is_fraud"), F.lit(0)).alias("is_fraud")
-    counts = tx.groupBy(*by, label).agg(F.count(F.lit(1)).alias("n"))
+    counts = totals.groupBy(*by, label).agg(F.sum("transaction_count").alias("n"))
     zero_labels = F.explode(F.array(*[F.lit(x) for x in labels])).alias("is_fraud")
     if by:
         zeros = counts.select(*by).distinct().select(*by, zero_labels, F.lit(0).cast("long").alias("n"))
     else:
-        spark = tx.sparkSession
+        spark = totals.sparkSession
         zeros = spark.range(1).select(zero_labels, F.lit(0).cast("long").alias("n"))
     return counts.unionByName(zeros).groupBy(*by, "is_fraud").agg(F.sum("n").alias("n"))
 
 
 def class_counts(tx: DataFrame, labels: Sequence[int] = (0, 1)) -> DataFrame:
     """Rows per fraud label; both labels always shown, a NULL label counted as 0."""
-    return _zero_filled_counts(tx, [], labels).orderBy("is_fraud")
+    return class_counts_of(label_totals(tx), labels)
+
+
+def class_counts_of(totals: DataFrame, labels: Sequence[int] = (0, 1)) -> DataFrame:
+    """``class_counts`` from ``label_totals``."""
+    return _zero_filled_counts(totals, [], labels).orderBy("is_fraud")
 
 
 def class_counts_by_source(tx: DataFrame, labels: Sequence[int] = (0, 1)) -> DataFrame:
     """Rows per source and label; both labels shown for every source present."""
-    return _zero_filled_counts(tx, ["data_source"], labels).select(
+    return _zero_filled_counts(label_totals(tx), ["data_source"], labels).select(
         "data_source", "is_fraud", "n"
     ).orderBy("data_source", "is_fraud")
 
 
-def median_by_class(tx: DataFrame) -> DataFrame:
+def median_by_class(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Exact median amount per fraud label, all sources together.
 
-    A label whose amounts are all NULL gets a NULL median.
+    A label whose amounts are all NULL gets a NULL median. ``totals`` saves a
+    read of the transactions, if ``label_totals`` are there already.
     """
-    groups = tx.select("is_fraud").distinct()
+    groups = (tx if totals is None else totals).select("is_fraud").distinct()
     med = exact_quantiles(tx, ["is_fraud"], AMOUNT, [0.5], ["median_amount"])
     return groups.join(med, groups["is_fraud"].eqNullSafe(med["is_fraud"]), "left").select(
         groups["is_fraud"], med["median_amount"]
@@ -145,9 +167,14 @@ def amount_box_stats(tx: DataFrame, by: Sequence[str] = ("is_fraud", "data_sourc
 
 def source_share(tx: DataFrame) -> DataFrame:
     """Rows per source and their percentage of all rows, most frequent first."""
-    counts = tx.groupBy("data_source").agg(F.count(F.lit(1)).alias("n"))
+    return source_share_of(label_totals(tx))
+
+
+def source_share_of(totals: DataFrame) -> DataFrame:
+    """``source_share`` from ``label_totals``."""
+    counts = totals.groupBy("data_source").agg(F.sum("transaction_count").alias("n"))
     # The total is a scalar subquery, so no step gathers all sources in one task.
-    total = tx.select(F.count(F.lit(1))).scalar()
+    total = totals.select(F.sum("transaction_count")).scalar()
     return counts.select("data_source", "n", percent(F.col("n"), total).alias("pct")).orderBy(
         F.col("n").desc(), F.col("data_source").asc_nulls_last()
     )
@@ -155,9 +182,13 @@ def source_share(tx: DataFrame) -> DataFrame:
 
 def avg_by_source_label(tx: DataFrame) -> DataFrame:
     """Mean amount per source and label, with the label spelled out."""
-    return tx.groupBy("data_source", "is_fraud").agg(F.avg(AMOUNT).alias("avg_amount")).select(
-        "data_source", "is_fraud", label_name(F.col("is_fraud")).alias("label"), "avg_amount"
-    )
+    return averages_of(label_totals(tx))
+
+
+def averages_of(totals: DataFrame) -> DataFrame:
+    """``avg_by_source_label`` from ``label_totals``."""
+    return totals.select("data_source", "is_fraud", label_name(F.col("is_fraud")).alias("label"),
+                         F.try_divide("total_amount", "amount_count").alias("avg_amount"))
 
 
 def _source_stats(tx: DataFrame) -> DataFrame:

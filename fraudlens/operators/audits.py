@@ -20,15 +20,6 @@ def _row_hashes(cols: Sequence[str | Column]) -> tuple[Column, Column]:
     return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit("second"), *parts)
 
 
-def _grouping_form(df: DataFrame) -> list[Column]:
-    """Columns as grouping compares them: -0.0 and 0.0 are one value."""
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        out.append((c + F.lit(0.0)).cast(f.dataType) if f.dataType.typeName() in ("double", "float") else c)
-    return out
-
-
 def rerun_batch_audit(tx: DataFrame, content: Sequence[str] = CONTENT) -> DataFrame:
     """Stored batches whose content repeats an earlier batch.
 
@@ -81,25 +72,15 @@ def reloaded_rows_by_batch(tx: DataFrame, content: Sequence[str] = CONTENT) -> D
 def replayed_message_audit(messages: DataFrame) -> DataFrame:
     """Payloads published more than once, compared byte for byte.
 
-    Messages are first grouped by a 128-bit hash and length, which moves only
-    a few bytes per message; only payloads whose hash occurs twice or more are
-    then grouped by their full bytes, so a collision can never merge two
-    different payloads.
+    Copies are combined within each task first, so a payload repeated in a third
+    of the log crosses the network once per task.
     """
-    keyed = messages.where(F.col("value").isNotNull()).select(
-        "value", "publish_ts",
-        F.xxhash64("value").alias("_h1"), F.hash("value").alias("_h2"),
-        F.length("value").alias("_len"),
-    )
-    repeated = keyed.groupBy("_h1", "_h2", "_len").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1")
-    cand = keyed.join(repeated.select("_h1", "_h2", "_len"), ["_h1", "_h2", "_len"], "left_semi")
-    out = cand.groupBy("value").agg(
+    return messages.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("publish_ts").alias("first_publish_ts"),
         F.max("publish_ts").alias("last_publish_ts"),
-    ).where("copies > 1")
-    return out.select(F.col("value").cast("string").alias("payload"), "copies",
-                      "first_publish_ts", "last_publish_ts")
+    ).where("copies > 1").select(F.col("value").cast("string").alias("payload"), "copies",
+                                 "first_publish_ts", "last_publish_ts")
 
 
 def message_field_profile(messages: DataFrame) -> DataFrame:
@@ -166,30 +147,17 @@ def column_nulls(df: DataFrame, table: str) -> DataFrame:
 def repeat_audit(df: DataFrame, table: str, key: str = "source_key") -> DataFrame:
     """Rows, distinct rows (NULL equal to NULL), repeats, and repeated keys.
 
-    Rows are first grouped by a 128-bit hash of the whole row, so only a few
-    bytes per row cross the network. Hashes seen once are distinct rows for
-    certain; only rows whose hash repeats are grouped again by their full
-    content, so a hash collision can never merge two different rows.
+    Rows are grouped by their whole content, which combines copies within each
+    task and moves each row once.
     """
-    cols = [f"`{c}`" for c in df.columns]
-    h1, h2 = _row_hashes(_grouping_form(df))
-    hashed = df.select("*", h1.alias("_h1"), h2.alias("_h2"))
-    per_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
-    repeated = per_hash.where("_c > 1").select("_h1", "_h2")
-    candidates = hashed.join(repeated, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
-    repeated_distinct = candidates.groupBy(*[F.col(c) for c in cols]).count().select(
-        F.count(F.lit(1)).alias("n")).scalar()
-    totals = per_hash.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("rows"),
-        F.count_if(F.col("_c") == 1).alias("_single"),
-    )
+    distinct = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
     keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).where("_k > 1").select(
         F.count(F.lit(1)).alias("n")).scalar()
+    totals = distinct.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("rows"),
+                          F.count(F.lit(1)).alias("distinct_rows"))
     return totals.select(
-        F.lit(table).alias("feed_table"), "rows",
-        (F.col("_single") + repeated_distinct).alias("distinct_rows"),
-        (F.col("rows") - F.col("_single") - repeated_distinct).alias("repeated_rows"),
-        keys.alias("keys_repeated"),
+        F.lit(table).alias("feed_table"), "rows", "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), keys.alias("keys_repeated"),
     )
 
 

@@ -24,7 +24,7 @@ from fraudlens.sources.messages import read_message_folder, read_message_log, wr
 from fraudlens.sources.store import ParquetStore, detail_columns
 from fraudlens.sources.tables import new_work_dir, read_registry, read_table, table_path
 from fraudlens.streaming.alerts import ALERT_SCHEMA, write_fraud_alerts
-from fraudlens.streaming.ingest import drain, fan_out, ingest
+from fraudlens.streaming.ingest import drain, ingest
 from fraudlens.streaming.totals import write_running_totals
 
 SAMPLE_CAP, SAMPLE_FRACTION, SAMPLE_SEED = 1000, 0.1, 42
@@ -45,15 +45,19 @@ def feed_messages(raw: DataFrame, spec: FeedSpec, *, sample: bool = True, cap: i
 
 
 def publish_feed(raw: DataFrame, spec: FeedSpec, folder: str, **sample_args) -> DataFrame:
-    """Sample, tag and encode a feed, append it to a message folder, and
-    return what was published."""
-    write_message_folder(feed_messages(raw, spec, **sample_args), folder)
-    return raw.sparkSession.read.text(folder)
+    """Sample, tag and encode a feed and append it to a message folder.
+
+    Returns what was published, not what the folder held before.
+    """
+    messages = feed_messages(raw, spec, **sample_args)
+    write_message_folder(messages, folder)
+    return messages
 
 
 def _publish(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
     folder = new_work_dir(spark, f"messages-{spec.data_source}")
-    return publish_feed(read_table(spark, data_dir, spec.feed_table), spec, folder)
+    publish_feed(read_table(spark, data_dir, spec.feed_table), spec, folder)
+    return spark.read.text(folder)
 
 
 def publish_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,21 +185,24 @@ def train_message_scorer(messages: DataFrame, seed: int = SAMPLE_SEED):
     return message_scorer(card_model, bank_model, CARD_FEED.data_source, BANK_FEED.data_source)
 
 
-def score_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the message log with a fraud score on every row; return the
-    summaries, whose ``avg_fraud_score`` is the mean per batch, label and source.
-
-    The scores come from card and bank models fitted on the log's own labels.
-    """
+def _scored_store(spark: SparkSession, data_dir: str) -> ParquetStore:
     from fraudlens.operators.models import SCORE_INPUTS
 
     log = spread(read_table(spark, data_dir, "message_log"))
     scorer = train_message_scorer(log)
     work = new_work_dir(spark, "scored-ingest")
     stream = read_message_log(spark, table_path(data_dir, "message_log"), streaming=True)
-    store = ingest_log(stream, f"{work}/store", f"{work}/checkpoint", reset=True,
-                       scorer=scorer, score_inputs=SCORE_INPUTS)
-    return store.summary()
+    return ingest_log(stream, f"{work}/store", f"{work}/checkpoint", reset=True,
+                      scorer=scorer, score_inputs=SCORE_INPUTS)
+
+
+def score_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the message log with a fraud score on every row; return the
+    summaries, whose ``avg_fraud_score`` is the mean per batch, label and source.
+
+    The scores come from card and bank models fitted on the log's own labels.
+    """
+    return _scored_store(spark, data_dir).summary()
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,26 +227,25 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_by_source(messages: DataFrame, tags: list[str], root: str, checkpoint: str) -> dict[str | None, str]:
     """Drain a message stream into one table per source tag and one for all other rows.
 
-    Returns each table's folder by tag, the leftover table's under None. Every
-    micro-batch has a folder of its own in a table, so one that is repeated
-    after a failure replaces its rows.
+    Returns each table's folder by tag, the leftover table's under None. The
+    stream is read and decoded once; each micro-batch is written in one go,
+    partitioned by table. Its rows have a partition of their own in each table,
+    so a batch that is repeated after a failure replaces them.
     """
     spark = messages.sparkSession
     rows = standardize_messages(messages)
-    tables = {tag: f"{root}/source-{i}" for i, tag in enumerate([*tags, None])}
+    tables = {tag: f"{root}/table={i}" for i, tag in enumerate([None, *tags])}
+    # Tags count from 1; whatever has none of them goes to table 0.
+    table = F.coalesce(F.array_position(F.array(*map(F.lit, tags)).cast("array<string>"), F.col("data_source")), F.lit(0))
 
-    def writer(tag: str | None):
-        known = F.coalesce(F.col("data_source").isin(tags), F.lit(False))
-        wanted = ~known if tag is None else F.col("data_source") == tag
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.where(wanted).write.mode("overwrite").parquet(f"{tables[tag]}/batch={batch_id}")
-        return write
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumns({"table": table, "batch": F.lit(batch_id)}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("table", "batch").parquet(root))
 
     for path in tables.values():
         spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{path}/batch=-1")
-    for query in fan_out(rows, {path.rsplit("/", 1)[-1]: writer(tag) for tag, path in tables.items()}, checkpoint):
-        drain(query)
+    drain(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+          .trigger(availableNow=True).start())
     return tables
 
 
@@ -250,7 +256,7 @@ def split_stream_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = [r[0] for r in read_registry(spark, data_dir).select("data_source").dropna().distinct().collect()]
     stream = read_message_log(spark, table_path(data_dir, "message_log"), streaming=True)
     out = None
-    for tag, path in split_by_source(stream, tags, work, f"{work}/checkpoint").items():
+    for tag, path in split_by_source(stream, tags, f"{work}/tables", f"{work}/checkpoint").items():
         table = spark.read.parquet(path).select(
             F.lit(tag).cast("string").alias("destination"), "partition_no", "msg_offset", "transaction_time",
             "transaction_amount", "is_fraud", "data_source")
@@ -274,22 +280,31 @@ REPORT_TABLES = ("fraud_summary", "headline_stats", "class_counts", "median_amou
                  "amount_box_stats", "source_share", "avg_amount_by_source_label")
 
 
-def report_tables(tx: DataFrame) -> dict[str, DataFrame]:
-    """The daily report's figures, one DataFrame each."""
+def report_tables(tx: DataFrame, totals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The daily report's figures, one DataFrame each.
+
+    Counts, sums and means come from one small aggregate (``totals``, computed
+    if not given); only the quantiles read the transactions again.
+    """
+    totals = agg.label_totals(tx) if totals is None else totals
     return {
-        "fraud_summary": agg.fraud_summary(tx),
-        "headline_stats": agg.headline_stats(tx),
-        "class_counts": agg.class_counts(tx),
-        "median_amount_by_class": agg.median_by_class(tx),
+        "fraud_summary": agg.summary_of(totals),
+        "headline_stats": agg.headline_of(totals),
+        "class_counts": agg.class_counts_of(totals),
+        "median_amount_by_class": agg.median_by_class(tx, totals),
         "amount_box_stats": agg.amount_box_stats(tx),
-        "source_share": agg.source_share(tx),
-        "avg_amount_by_source_label": agg.avg_by_source_label(tx),
+        "source_share": agg.source_share_of(totals),
+        "avg_amount_by_source_label": agg.averages_of(totals),
     }
 
 
 def daily_report(tx: DataFrame, out_dir: str, run_date: dt.date) -> DataFrame:
     """Save the report tables under ``run_date`` and return the fraud summary."""
-    paths = files.write_report_tables(report_tables(tx), out_dir, run_date)
+    totals = agg.label_totals(tx).persist()
+    try:
+        paths = files.write_report_tables(report_tables(tx, totals), out_dir, run_date)
+    finally:
+        totals.unpersist()
     return tx.sparkSession.read.parquet(paths["fraud_summary"])
 
 

@@ -146,10 +146,23 @@ def query_store(store: ParquetStore, sql: str) -> DataFrame:
 
 
 def query_tables(transactions: DataFrame, summary: DataFrame, sql: str) -> DataFrame:
-    """Run Spark SQL over ``transactions`` and ``transaction_summary``, given as DataFrames."""
+    """Run Spark SQL over ``transactions`` and ``transaction_summary``, given as DataFrames.
+
+    The session's own temporary views of these names are put back afterwards.
+    """
+    spark = transactions.sparkSession
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables()
+           if t.isTemporary and t.name in ("transactions", "transaction_summary")}
     transactions.createOrReplaceTempView("transactions")
     summary.createOrReplaceTempView("transaction_summary")
-    return transactions.sparkSession.sql(sql)
+    try:
+        # Names are resolved here, so the result doesn't need the views.
+        return spark.sql(sql)
+    finally:
+        for name in ("transactions", "transaction_summary"):
+            spark.catalog.dropTempView(name)
+            if name in own:
+                own[name].createOrReplaceTempView(name)
 
 
 def detail_columns(rows: DataFrame) -> DataFrame:

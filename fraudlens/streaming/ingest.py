@@ -33,6 +33,10 @@ IDENTITY = ["topic", *MESSAGE_KEYS]
 ID_ORDER = IDENTITY + ["transaction_time", "transaction_amount", "is_fraud", "data_source"]
 
 
+# Gets a micro-batch and its number.
+Handler = Callable[[DataFrame, int], None]
+
+
 def standardize_stream(messages: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Canonical rows from a (streaming) message frame, keeping message identity.
 
@@ -121,54 +125,60 @@ def ingest(messages: DataFrame, store: ParquetStore, checkpoint: str, *,
     With ``available_now`` (the default) the query drains the backlog in
     micro-batches and stops; otherwise it runs on ``processing_time``.
     ``scorer`` adds ``fraud_score`` to each batch from the canonical columns
-    and the ``score_inputs`` envelope columns. ``console`` starts a second
-    query printing each batch, with its own checkpoint.
+    and the ``score_inputs`` envelope columns. ``console`` also prints the first
+    rows of each batch, once it is stored.
     """
     spark = messages.sparkSession
     canonical = standardize_stream(messages, score_inputs)
     run = run_id_for(spark, checkpoint)
-    writer = canonical.writeStream.foreachBatch(BatchWriter(store, run, scorer)).option(
+    write = BatchWriter(store, run, scorer)
+    writer = canonical.writeStream.foreachBatch(in_turn([write, show_rows()]) if console else write).option(
         "checkpointLocation", f"{checkpoint.rstrip('/')}/store")
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "10 seconds")
-    query = writer.start()
-    if console:
-        console_preview(standardize_stream(messages), f"{checkpoint.rstrip('/')}/console",
-                        available_now=available_now)
-    return query
+    return writer.start()
 
 
-def console_preview(canonical: DataFrame, checkpoint: str, *, available_now: bool = True,
-                    rows: int = 20) -> StreamingQuery:
-    """Print the first rows of each micro-batch for a person watching; only those reach the driver."""
+def in_turn(handlers: Sequence[Handler]) -> Handler:
+    """One ``foreachBatch`` handler that gives each micro-batch, computed once, to all ``handlers``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for handler in handlers:
+                handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return handle
+
+
+def show_rows(rows: int = 20) -> Handler:
+    """Print the first rows of each micro-batch; only those reach the driver."""
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch {batch_id}")
         batch.show(rows, truncate=False)
+    return show
 
-    w = canonical.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+
+def console_preview(canonical: DataFrame, checkpoint: str, *, available_now: bool = True,
+                    rows: int = 20) -> StreamingQuery:
+    """Print the first rows of each micro-batch for a person watching."""
+    return fan_out(canonical, [show_rows(rows)], checkpoint, available_now=available_now)
 
 
-def fan_out(canonical: DataFrame, sinks: dict[str, Callable[[DataFrame, int], None]], checkpoint: str,
-            *, available_now: bool = True) -> list[StreamingQuery]:
-    """Start one query per sink over the same stream definition.
+def fan_out(canonical: DataFrame, sinks: Sequence[Handler], checkpoint: str, *,
+            available_now: bool = True) -> StreamingQuery:
+    """Feed several sinks from one query, which reads and decodes the stream once.
 
-    Each query has its own checkpoint under ``checkpoint`` and reads the
-    source on its own, so one sink falling behind does not hold back another.
-    Streams that ended earlier in the session are forgotten first, so that
-    ``await_any`` waits for these queries.
+    Each sink is called with every micro-batch in turn. If one fails, the batch
+    is repeated for all of them after a restart, so a sink must replace what it
+    wrote for a batch. Sinks that must not hold back each other need queries and
+    checkpoints of their own, and ``await_any`` to watch them.
     """
-    canonical.sparkSession.streams.resetTerminated()
-    queries = []
-    for name, handler in sinks.items():
-        w = (canonical.writeStream.foreachBatch(handler).queryName(name)
-             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        w = w.trigger(availableNow=True) if available_now else w
-        queries.append(w.start())
-    return queries
+    w = canonical.writeStream.foreachBatch(in_turn(sinks)).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
 
 
 def await_any(spark: SparkSession, timeout_s: float | None = None) -> None:

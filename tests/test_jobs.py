@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.operators.aggregates import fraud_summary
+from fraudlens.operators.aggregates import fraud_summary, label_totals
 from fraudlens.operators.models import auc, held_out
 from fraudlens.operators.sampling import sample_size
 from fraudlens.plans import models, pipeline
@@ -88,6 +88,20 @@ def test_daily_report_replaces_only_its_date(spark, scratch):
     assert again.agg(F.sum("transaction_count")).first()[0] == 20
 
 
+def test_report_counts_come_from_one_aggregate(spark):
+    tx = _feed(spark, "txn_detail")
+    totals = spark.createDataFrame(label_totals(tx).collect(), label_totals(tx).schema)
+    for name, table in pipeline.report_tables(tx, totals).items():
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert ("parquet" in plan) == (name in ("median_amount_by_class", "amount_box_stats"))
+
+
+def test_publishing_twice_returns_only_the_new_messages(spark, scratch):
+    raw = _feed(spark, "card_feed")
+    for _ in range(2):
+        assert pipeline.publish_feed(raw, CARD_FEED, scratch).count() == sample_size(raw.count())
+
+
 def test_daily_report_on_empty_store(spark, scratch):
     tx = _feed(spark, "txn_detail").limit(0)
     pipeline.daily_report(tx, scratch, dt.date(2025, 1, 1))
@@ -143,6 +157,25 @@ def test_model_quality_on_held_out_rows(spark, job, table, label, floor):
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
 
 
+def test_batch_scores_are_means_of_row_scores_and_tell_fraud(spark, monkeypatch):
+    stores = []
+    ingest_log = pipeline.ingest_log
+    monkeypatch.setattr(pipeline, "ingest_log", lambda *a, **k: stores.append(ingest_log(*a, **k)) or stores[0])
+    summary = {(r.batch_id, r.is_fraud, r.data_source): (r.transaction_count, r.avg_fraud_score)
+               for r in pipeline.score_batch_summaries(spark, data_dir("sf0.1")).collect()}
+    detail = stores[0].detail(with_batch=True)
+    means = {(r._batch, r.is_fraud, r.data_source): (r.n, r.mean) for r in detail.groupBy(
+        "_batch", "is_fraud", "data_source").agg(F.count("*").alias("n"), F.avg("fraud_score").alias("mean")).collect()}
+    assert summary.keys() == means.keys()
+    for key, (n, mean) in means.items():
+        assert summary[key] == (n, mean if mean is None else pytest.approx(mean))
+    known = detail.where("data_source IN ('bank_sim', 'kaggle_fraud')")
+    assert known.where("fraud_score IS NULL OR fraud_score NOT BETWEEN 0 AND 1").count() == 0
+    assert detail.where("data_source IS NULL AND fraud_score IS NOT NULL").count() == 0
+    # The models know these labels; scores that mean anything order most of them.
+    assert auc(known.where("data_source = 'bank_sim'"), "is_fraud") > 0.9
+
+
 def test_daily_run_counts_follow_sample_rule(spark):
     d = data_dir("sf0.01")
     want = {"kaggle_fraud": sample_size(_feed(spark, "card_feed").count()),

@@ -123,7 +123,7 @@ def test_running_totals_survive_restart(spark, scratch, landed):
         assert got[k][0] == c and got[k][1] == pytest.approx(s)
 
 
-def test_fan_out_feeds_every_sink(spark, scratch, landed):
+def test_fan_out_feeds_every_sink_from_one_read(spark, scratch, landed):
     from fraudlens.streaming.ingest import fan_out
 
     folder, _ = landed
@@ -134,12 +134,57 @@ def test_fan_out_feeds_every_sink(spark, scratch, landed):
             seen[name] += df.count()
         return handle
 
-    qs = fan_out(standardize_stream(_stream(spark, folder)), {"a": counter("a"), "b": counter("b")},
-                 os.path.join(scratch, "ckpt"))
-    for q in qs:
-        drain(q)
+    query = fan_out(standardize_stream(_stream(spark, folder)), [counter("a"), counter("b")],
+                    os.path.join(scratch, "ckpt"))
+    drain(query)
     n = read_message_log(spark, folder).count()
     assert seen == {"a": n, "b": n}
+    assert sum(p["numInputRows"] for p in query.recentProgress) == n
+
+
+def test_split_tables_survive_a_failure(spark, scratch, landed, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from fraudlens.plans.pipeline import split_by_source
+
+    folder, _ = landed
+    root, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
+    write, calls = DataFrameWriter.parquet, []
+
+    def fail_after_second_batch(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        calls.append(path)
+        if calls.count(root) == 2:
+            raise Crash("stopped after the write, before the batch was recorded")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail_after_second_batch)
+    with pytest.raises(Exception):
+        split_by_source(_stream(spark, folder), ["bank_sim", "none"], root, ckpt)
+    monkeypatch.undo()
+    tables = split_by_source(_stream(spark, folder), ["bank_sim", "none"], root, ckpt)
+    every = standardize_messages(read_message_log(spark, folder))
+    for tag, rows in (("bank_sim", every.where("data_source = 'bank_sim'")), ("none", every.limit(0)),
+                      (None, every.where("data_source IS NULL OR data_source <> 'bank_sim'"))):
+        assert _content(spark.read.parquet(tables[tag])) == _content(rows)
+
+
+def test_console_rows_come_from_the_ingest_query(spark, scratch, landed, capsys):
+    folder, _ = landed
+    store = ParquetStore(spark, os.path.join(scratch, "store"))
+    store.reset()
+    drain(ingest(_stream(spark, folder), store, os.path.join(scratch, "ckpt"), console=True))
+    assert "Batch 0" in capsys.readouterr().out and not spark.streams.active
+    assert store.detail().count() == read_message_log(spark, folder).count()
+
+
+def test_queries_leave_the_sessions_views_alone(spark):
+    from fraudlens.sources.store import query_tables
+
+    spark.range(3).createOrReplaceTempView("transactions")
+    found = query_tables(spark.range(5), spark.range(7), "SELECT count(*) FROM transactions, transaction_summary")
+    assert found.first()[0] == 35 and spark.table("transactions").count() == 3
+    spark.catalog.dropTempView("transactions")
+    assert not spark.catalog.tableExists("transaction_summary")
 
 
 def test_query_store_sql(spark, scratch, landed):
@@ -177,9 +222,10 @@ def test_await_any_returns_when_a_stream_ends(spark, scratch, landed):
     from fraudlens.streaming.ingest import await_any, fan_out
 
     folder, _ = landed
-    qs = fan_out(standardize_stream(_stream(spark, folder)), {"one": lambda df, i: None, "two": lambda df, i: None},
-                 os.path.join(scratch, "ckpt"))
+    spark.streams.resetTerminated()
+    queries = [fan_out(standardize_stream(_stream(spark, folder)), [lambda df, i: None], os.path.join(scratch, name))
+               for name in ("one", "two")]
     await_any(spark, timeout_s=300)
-    for q in qs:
-        drain(q)
-    assert all(not q.isActive for q in qs)
+    for query in queries:
+        drain(query)
+    assert not any(query.isActive for query in queries)
