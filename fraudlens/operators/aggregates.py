@@ -66,14 +66,14 @@ def fraud_totals(tx: DataFrame) -> DataFrame:
     )
 
 
-def batch_summary(batch: DataFrame, score_col: str | None = None) -> DataFrame:
-    """One micro-batch's totals per fraud label and source.
+def batch_summary(batch: DataFrame, score_col: str | None = None, by: Sequence[str] = KEYS) -> DataFrame:
+    """One micro-batch's totals per fraud label and source, or whatever ``by`` names.
 
     Counts rows with a non-NULL time, which after standardisation is every
     row. ``avg_fraud_score`` is the mean of ``score_col`` when given.
     """
     score = F.avg(score_col) if score_col else F.lit(None).cast("double")
-    return batch.groupBy(*KEYS).agg(
+    return batch.groupBy(*by).agg(
         F.sum(AMOUNT).alias("total_amount"),
         F.count("transaction_time").alias("transaction_count"),
         score.alias("avg_fraud_score"),

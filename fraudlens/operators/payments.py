@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from fraudlens.sources.tables import new_work_dir
 
 VELOCITY_HOURS = 24
+# What an account passes on counts as this much less fraudulent than what it received.
+PASSED_ON = 0.85
+# Shares are exact to this.
+TOLERANCE = 1e-7
 
 
 def recipient_velocity(payments: DataFrame, hours: int = VELOCITY_HOURS) -> DataFrame:
@@ -83,3 +87,42 @@ def trace_money(payments: DataFrame) -> DataFrame:
          .write.parquet(f"{path}/{level}"))
         reached = spark.read.parquet(f"{path}/{level}")
     return reached.select("account", F.col("first_step").cast("int").alias("first_step"), "from_fraud")
+
+
+def fraud_exposure(payments: DataFrame, passed_on: float = PASSED_ON, tolerance: float = TOLERANCE) -> DataFrame:
+    """The share of the money each account received that stems from fraud, directly or through others.
+
+    A fraudulent payment counts fully, any other by ``passed_on`` times the
+    sender's own share. Copies of a payment (equal ``source_key``) count once.
+    Cash brought in, payments without a recipient and amounts that are not
+    positive numbers are left out. Payments are combined by sender and recipient
+    first. Each round then passes on only what the last one added, and is written,
+    so a lost executor costs one round at most. Every round adds less, until all
+    that could follow is below ``tolerance``.
+    """
+    spark = payments.sparkSession
+    path = new_work_dir(spark, "exposure")
+    cash_in = F.coalesce(F.upper(F.trim("type")) == "CASH_IN", F.lit(False))
+    paid = payments.where(F.col("nameDest").isNotNull() & ~cash_in & (F.col("amount") > 0)
+                          & (F.col("amount") < float("inf"))).dropDuplicates(["source_key"])
+    fraud = F.coalesce(F.col("isFraud") == 1, F.lit(False))
+    (paid.groupBy("nameOrig", "nameDest").agg(
+        F.coalesce(F.sum(F.when(fraud, F.col("amount"))), F.lit(0.0)).alias("fraud"),
+        F.coalesce(F.sum(F.when(~fraud, F.col("amount"))), F.lit(0.0)).alias("other")).write.parquet(f"{path}/pairs"))
+    pairs = spark.read.parquet(f"{path}/pairs")
+    received = pairs.groupBy("nameDest").agg(F.sum(F.col("fraud") + F.col("other")).alias("received"), F.sum("fraud").alias("fraud"))
+    received.select("nameDest", "received", (F.col("fraud") / F.col("received")).alias("added")).write.parquet(f"{path}/added/round=0")
+    first = spark.read.parquet(f"{path}/added/round=0")
+    (pairs.where("other > 0").join(first.select("nameDest", "received"), "nameDest")
+     .select("nameOrig", "nameDest", (passed_on * F.col("other") / F.col("received")).alias("weight"))
+     .join(first.select(F.col("nameDest").alias("nameOrig")), "nameOrig", "left_semi").write.parquet(f"{path}/weights"))
+    weights = spark.read.parquet(f"{path}/weights")
+    level, added = 0, first
+    while (added.agg(F.max("added")).first()[0] or 0.0) * passed_on > tolerance * (1 - passed_on):
+        level += 1
+        (weights.join(added.where("added > 0").select(F.col("nameDest").alias("nameOrig"), "added"), "nameOrig")
+         .groupBy("nameDest").agg(F.sum(F.col("weight") * F.col("added")).alias("added"))
+         .write.parquet(f"{path}/added/round={level}"))
+        added = spark.read.parquet(f"{path}/added/round={level}")
+    every = spark.read.schema("nameDest string, added double").parquet(f"{path}/added")
+    return every.groupBy(F.col("nameDest").alias("account")).agg(F.least(F.sum("added"), F.lit(1.0)).alias("fraud_share"))

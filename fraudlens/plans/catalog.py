@@ -7,11 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.plans import feeds, messages, models, pipeline, store_reports
+from fraudlens.plans import accounts, feeds, messages, models, pipeline, store_reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (store_reports, feeds, messages, pipeline, models)
+_MODULES = (store_reports, feeds, accounts, messages, pipeline, models)
 SQL_DIR = Path(__file__).with_name("sql")
 
 

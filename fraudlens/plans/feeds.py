@@ -115,6 +115,11 @@ def trace_fraud_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.trace_money(read_table(spark, data_dir, "bank_feed"))
 
 
+def account_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each bank account's received money that stems from fraud, directly or through others."""
+    return payments.fraud_exposure(read_table(spark, data_dir, "bank_feed"))
+
+
 def card_fraud_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each measured column of the card extract goes with fraud."""
     return card_measures.fraud_drivers(read_table(spark, data_dir, "card_feed"))
@@ -126,6 +131,7 @@ def card_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOBS = (
+    "account_fraud_exposure",
     "recipient_velocity",
     "trace_fraud_money",
     "card_fraud_drivers",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators.models import bank_features, card_features, held_out, score, train_scorer
-from fraudlens.sources.tables import new_work_dir, read_table
+from fraudlens.sources.tables import new_work_dir, read_table, stream_table
+from fraudlens.streaming.scores import SCORE_SCHEMA, train_card_model, write_card_scores
 
 
 def _distinct_records(df: DataFrame) -> DataFrame:
@@ -46,7 +47,17 @@ def bank_fraud_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     return score(model, data).select("source_key", "fraud_score")
 
 
+def stream_card_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score card transactions as they stream in, by a model of earlier months' labelled cases."""
+    work = new_work_dir(spark, "card-scores")
+    learnt = train_card_model(read_table(spark, data_dir, "card_history"), f"{work}/model")
+    write_card_scores(stream_table(spark, data_dir, "card_feed"), f"{work}/model" if learnt else None,
+                      f"{work}/scores", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(SCORE_SCHEMA).parquet(f"{work}/scores")
+
+
 JOBS = (
+    "stream_card_scores",
     "card_fraud_model",
     "bank_fraud_model",
 )

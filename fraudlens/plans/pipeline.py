@@ -22,10 +22,11 @@ from fraudlens.schemas import BANK_FEED, CARD_FEED, FeedSpec
 from fraudlens.sources import files
 from fraudlens.sources.messages import read_message_folder, read_message_log, write_message_folder
 from fraudlens.sources.store import ParquetStore, detail_columns
-from fraudlens.sources.tables import new_work_dir, read_registry, read_table, table_path
+from fraudlens.sources.tables import new_work_dir, read_registry, read_table, stream_table, table_path
 from fraudlens.streaming.alerts import ALERT_SCHEMA, write_fraud_alerts
 from fraudlens.streaming.ingest import drain, ingest
 from fraudlens.streaming.totals import write_running_totals
+from fraudlens.streaming.waves import WAVE_SCHEMA, write_fraud_waves
 
 SAMPLE_CAP, SAMPLE_FRACTION, SAMPLE_SEED = 1000, 0.1, 42
 # Files of the message log that one micro-batch takes.
@@ -224,6 +225,15 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{work}/alerts")
 
 
+def stream_fraud_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's fraudulent messages in waves, kept up to date while the message log streams in."""
+    work = new_work_dir(spark, "waves")
+    # The table exists, empty, before the first micro-batch replaces it.
+    spark.createDataFrame([], WAVE_SCHEMA).write.parquet(f"{work}/waves")
+    drain(write_fraud_waves(stream_table(spark, data_dir, "message_log"), f"{work}/waves", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/waves")
+
+
 def split_by_source(messages: DataFrame, tags: list[str], root: str, checkpoint: str) -> dict[str | None, str]:
     """Drain a message stream into one table per source tag and one for all other rows.
 
@@ -346,6 +356,7 @@ JOBS = (
     "stream_running_totals",
     "split_stream_by_source",
     "stream_fraud_alerts",
+    "stream_fraud_waves",
     "stream_console_preview",
     "daily_fraud_report",
     "export_fraud_totals",

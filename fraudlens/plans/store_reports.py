@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import aggregates as agg
 from fraudlens.operators import audits, enrich, presentation
+from fraudlens.operators.corrections import apply_reports
+from fraudlens.operators.drift import amount_drift
 from fraudlens.operators.quantiles import approx_quantiles
-from fraudlens.sources.store import query_tables
-from fraudlens.sources.tables import read_registry, read_table
+from fraudlens.sources.store import ParquetStore, query_tables
+from fraudlens.sources.tables import new_work_dir, read_registry, read_table
 
 DETAIL = "txn_detail"
 SUMMARY = "txn_batch_summary"
@@ -147,6 +149,18 @@ def reloaded_rows_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reloaded_rows_by_batch(detail(spark, data_dir))
 
 
+def amount_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike each source's amounts on a day are to those of the week before."""
+    return amount_drift(detail(spark, data_dir))
+
+
+def apply_fraud_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct stored fraud labels from later reports; return the detail table that replaces the stored one."""
+    store = ParquetStore(spark, f"{new_work_dir(spark, 'corrected')}/store")
+    store.reset()
+    return apply_reports(detail(spark, data_dir), read_table(spark, data_dir, "fraud_reports"), store)
+
+
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based amount quartiles per label and source (rank error 1e-4 n)."""
     return approx_quantiles(detail(spark, data_dir), ["is_fraud", "data_source"], "transaction_amount",
@@ -176,6 +190,8 @@ def query_store(spark: SparkSession, data_dir: str, sql: str = FRAUDS_ABOVE_AVER
 
 
 JOBS = (
+    "amount_drift_audit",
+    "apply_fraud_reports",
     "query_store",
     "fraud_summary",
     "headline_stats",

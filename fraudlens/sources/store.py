@@ -12,7 +12,7 @@ ledger's largest id.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,8 @@ class ParquetStore:
 
     spark: SparkSession
     root: str
+    # Runs by which this object has replaced the tables.
+    replacements: list[str] = field(default_factory=list)
 
     @property
     def detail_path(self) -> str:
@@ -125,14 +127,34 @@ class ParquetStore:
         ).withColumn("committed_at", F.current_timestamp())
         self._write(entry.select(*LEDGER_SCHEMA.names), self.ledger_path)
 
-    def replace(self, detail: DataFrame, summary: DataFrame, n_detail: int, n_summary: int) -> None:
-        """Replace both tables with one batch, whose ids run from 1.
+    def replace(self, detail: DataFrame, summary: DataFrame, last_detail: int, last_summary: int) -> None:
+        """Replace both tables with one batch; new ids will follow the last ones given.
 
         The new rows are written beside the old ones. They take their place
         with the ledger row, the last write, so a failure before it leaves the
         store as it was.
         """
-        self.write_batch(f"{REPLACEMENT}{uuid.uuid4().hex}", 0, detail, summary, (1, n_detail), (1, n_summary))
+        run = f"{REPLACEMENT}{uuid.uuid4().hex}"
+        self.replacements.append(run)
+        self.write_batch(run, 0, detail, summary, (1, last_detail), (1, last_summary))
+
+    def purge(self) -> int:
+        """Delete for good the replacements that this store object wrote and that no longer show.
+
+        That frees their rows in both tables; returns how many runs were deleted.
+        Readers never see any of them, so a purge that is cut short harms nothing
+        and the next one finishes it. Runs written elsewhere are left to their writers.
+        """
+        shown = {r[0] for r in self.ledger().select(RUN).distinct().collect()}
+        hidden = [run for run in self.replacements if run not in shown]
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for run in hidden:
+            # The ledger goes last: a run it lists may still have rows.
+            for table in (self.detail_path, self.summary_path, self.ledger_path):
+                path = jvm.org.apache.hadoop.fs.Path(f"{table}/{RUN}={run}")
+                path.getFileSystem(conf).delete(path, True)
+            self.replacements.remove(run)
+        return len(hidden)
 
 
 def query_store(store: ParquetStore, sql: str) -> DataFrame:

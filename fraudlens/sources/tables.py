@@ -19,6 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """The same table as a stream of its files, oldest first."""
+    path = table_path(data_dir, name)
+    # A stream reads a plain path only if it is a folder; a pattern matches a single file too.
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_registry").select(
         *[f.name for f in FEED_REGISTRY_SCHEMA.fields]

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("card_feed", "bank_feed", "message_log", "txn_detail", "txn_batch_summary", "feed_registry")
+TABLES = ("card_feed", "bank_feed", "message_log", "txn_detail", "txn_batch_summary", "feed_registry",
+          "account_moves", "fraud_reports")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

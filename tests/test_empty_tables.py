@@ -9,7 +9,7 @@ from fraudlens.plans.catalog import jobs
 from .conftest import data_dir
 
 TABLES = ["card_feed", "bank_feed", "message_log", "txn_detail", "txn_batch_summary",
-          "card_arrivals", "bank_arrivals"]
+          "card_arrivals", "bank_arrivals", "account_moves", "card_history", "fraud_reports"]
 
 
 @pytest.fixture(scope="module")
