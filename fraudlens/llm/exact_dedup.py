@@ -4,8 +4,8 @@ Texts are split by length and first bytes, then again and again by their next
 bytes, in growing steps. A group is done once it holds one text or its texts
 have ended; then all its members are equal, byte for byte. Only groups still
 open are read in the next round. Counting combines rows before they are
-shuffled, so a group of any size costs one row per task, and no group is ever
-gathered.
+shuffled, and what is counted goes back to the rows of a large group in many
+tasks, so no group is ever gathered.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.llm.joins import join_facts
 from fraudlens.llm.texts import ascii_lower
 from fraudlens.sources.tables import new_work_dir, read_table
 
@@ -36,13 +37,13 @@ def exact_groups(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     head = F.concat(F.octet_length(text).cast("string"), F.lit(":"), ascii_lower(F.substring(text, 1, FIRST_BYTES)))
     repeated = docs.select(head.alias("group")).groupBy("group").count().where("count > 1").select(
-        "group", F.lit(True).alias("open"))
+        "group", "count", F.lit(True).alias("open"))
 
     # Every row is written once. Only texts whose length and beginning repeat go on.
     # The join moves each text once; the lower-cased copy is made after it.
     rest = F.when(F.col("open"), F.col("whole"))
-    first = (docs.select(F.struct(*docs.columns).alias("all"), head.alias("group"))
-             .join(repeated, "group", "left")
+    first = (join_facts(docs.select(F.struct(*docs.columns).alias("all"), head.alias("group")), repeated,
+                        ["group"], "count", "all.doc_id")
              .select(F.struct(*[F.col("all")[c].alias(c) for c in carried]).alias("doc"), "group", "open",
                      ascii_lower(F.coalesce("all.text", F.lit(""))).cast("binary").alias("whole"))
              .select("doc", F.monotonically_increasing_id().alias("row"), F.unhex(F.sha2("whole", 256)).alias("sha"),
@@ -58,10 +59,10 @@ def exact_groups(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         level += 1
         step = rows.select("doc", "row", "sha", "group", "rest", F.substring("rest", 1, width).alias("next"))
         splits = step.groupBy("group", "next").agg(
-            F.count("*").alias("n"), F.min("row").cast("string").alias("into"), F.max(itself).alias("keep"))
+            F.count("*").alias("n"), F.count("*").alias("rows"), F.min("row").cast("string").alias("into"), F.max(itself).alias("keep"))
         # All texts of a group have the same length, so they end together.
         goes_on = (F.col("n") > 1) & (F.octet_length("rest") > width)
-        (step.join(splits, ["group", "next"])
+        (join_facts(step, splits, ["group", "next"], "rows", "row")
          .select("doc", "row", "sha", "keep", "n",
                  F.when(goes_on, F.col("into")).alias("group"),
                  F.when(goes_on, F.substring(F.col("rest"), F.lit(width + 1), F.octet_length("rest"))).alias("rest"))

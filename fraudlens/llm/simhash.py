@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import components
+from fraudlens.llm.joins import join_facts
 from fraudlens.sources.tables import new_work_dir, read_table
 
 WORDS = 3
@@ -139,9 +140,9 @@ def near_groups(docs: DataFrame, words: int = WORDS, keep_text: bool = True) ->
     carried = [c for c in docs.columns
                if c.lower() not in ("fingerprint", "component_id") and (keep_text or c != "text")]
     marked, roots = rooted(docs.select(F.struct(*carried).alias("doc"), "text"), words)
-    names = roots.groupBy("root").agg(F.min("least")["doc_id"].alias("component_id"))
-    named = roots.join(names, "root").select("mark", "component_id")
-    return marked.join(named, "mark").select(
+    names = roots.groupBy("root").agg(F.min("least")["doc_id"].alias("component_id"), F.count("*").alias("marks"))
+    named = join_facts(roots, names, ["root"], "marks", "mark").select("mark", "component_id", "rows")
+    return join_facts(marked, named, ["mark"], "rows", "row").select(
         "doc.*", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -163,7 +164,7 @@ def rooted(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     """Fingerprint the rows of ``doc`` and ``text`` and connect the fingerprints.
 
     Gives the rows with their ``mark`` and a ``row`` number, and for each mark
-    its component's ``root`` and the ``least`` of its rows.
+    its component's ``root``, the ``least`` of its rows and their number.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "simhash")
@@ -172,10 +173,10 @@ def rooted(docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
     marked = spark.read.parquet(f"{path}/documents")
     # A row without a doc_id comes after all others.
     least = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
-    marked.groupBy("mark").agg(F.min(least).alias("least")).write.parquet(f"{path}/marks")
+    marked.groupBy("mark").agg(F.min(least).alias("least"), F.count("*").alias("rows")).write.parquet(f"{path}/marks")
     marks = spark.read.parquet(f"{path}/marks")
     roots = components(close_links(marks.select("mark"))).withColumnRenamed("node", "mark")
-    return marked, marks.join(roots, "mark", "left").select("mark", "least", F.coalesce("root", "mark").alias("root"))
+    return marked, marks.join(roots, "mark", "left").select("mark", "least", "rows", F.coalesce("root", "mark").alias("root"))
 
 
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.llm.joins import join_facts
 from fraudlens.sources.tables import new_work_dir, read_table
 
 # Smaller payloads are stored each time.
@@ -127,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     html = F.coalesce("html", F.lit(""))
     digest, size = F.unhex(F.sha1(html)), F.octet_length(html)
     stored = (pages.where(size >= MIN_REVISIT_BYTES).select("page_id", digest.alias("digest")).groupBy("digest")
-              .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n"))
+              .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +172,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     files, root = FileSystem.from_uri(folder)
     files.create_dir(root, recursive=True)
-    index = (pages.select("page_id", "url", html.alias("html"),
-                          F.when(size >= MIN_REVISIT_BYTES, digest).alias("digest"))
-             .join(stored, "digest", "left").select("page_id", "url", "html", "stored")
+    keyed = pages.select("page_id", "url", html.alias("html"), F.when(size >= MIN_REVISIT_BYTES, digest).alias("digest"))
+    index = (join_facts(keyed, stored, ["digest"], "n", "page_id").select("page_id", "url", "html", "stored")
              .mapInArrow(write, "page_id long, archive string, frame int, offset long"))
     index.write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")

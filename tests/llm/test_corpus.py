@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fraudlens.llm import (chunk_marks, components, exact_dedup, language, quality, sharding, simhash, warc)
+from fraudlens.llm import (chunk_marks, components, exact_dedup, joins, language, quality, sharding, simhash, warc)
 from fraudlens.sources.tables import new_work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -27,6 +27,27 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[5], rows[5], (None, "no id", None, None, None, None)], DOCS).repartition(4)
 
 
+def test_rows_of_large_groups_go_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LARGE", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # A third has one key, a third none, the rest a key each or keys without a fact.
+        rows = spark.range(3000).selectExpr(
+            "id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN CAST(id AS STRING) END AS key")
+        facts = rows.where("key IS NOT NULL AND id % 7 < 5").groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("fact"))
+        joined = joins.join_facts(rows, facts, ["key"], "n", "id")
+        found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+        # Less than twice an even share; a plain join gathers a third and more.
+        assert found.groupby("task").size().max() < 2 * 3000 / 8
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    want = {r.key: r.fact for r in facts.collect()}
+    assert len(found) == 3000 and found.id.is_unique
+    assert all((want.get(r.key) == r.fact) if r.key in want else np.isnan(r.fact) for r in found.itertuples())
+
+
 def low(text):
     return (text or "").encode().lower()
 
@@ -80,8 +101,7 @@ def smallest_reachable(marks, within=2):
     return root
 
 
-@pytest.mark.parametrize("crowd", [2, 32])
-def test_near_groups(spark, docs, crowd, monkeypatch):
+def test_near_groups(spark, docs):
     rows = simhash.near_groups(docs).toPandas()
     assert all(int(r.fingerprint, 16) == brute_fingerprint(r.text) for r in rows.itertuples())
     root = smallest_reachable({int(f, 16) for f in rows.fingerprint})
