@@ -14,10 +14,12 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 # Characters handled at once; bounds a worker's memory whatever the batch.
 CHUNK_CHARS = 1_000_000
@@ -32,12 +34,40 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
                0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
+# No letters or numbers lie beyond.
+LAST_LETTER = 0x3FFFF
+
+
+@lru_cache(1)
+def newer_characters() -> str:
+    """Code points that Python's Unicode tables don't know; the tokenizers library may be ahead of them."""
+    return "".join(chr(i) for i in range(LAST_LETTER + 1) if unicodedata.category(chr(i)) == "Cn")
+
+
+@lru_cache(1)
+def newer_pattern() -> re.Pattern:
+    places = np.frombuffer(newer_characters().encode("utf-32-le"), np.uint32)
+    runs = np.split(places, np.flatnonzero(np.diff(places) > 1) + 1)
+    return re.compile("[" + "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs) + "]")
+
+
+@lru_cache(1)
+def normalizer() -> normalizers.Normalizer:
+    return normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+
+
 @lru_cache(1)
 def char_classes() -> np.ndarray:
-    """The class of every code point: blank, letter, number or other."""
+    """The class of every code point, as the tokenizers library has it: blank, letter, number or other."""
     of = {"L": LETTER, "N": NUMBER}
     table = np.fromiter((of.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x110000)),
                         np.uint8, 0x110000)
+    newer = newer_characters()
+    places = np.frombuffer(newer.encode("utf-32-le"), np.uint32)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        runs = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(newer)
+        for _, (begin, end) in runs:
+            table[places[begin:end]] = kind
     table[WHITE_SPACE] = SPACE
     return table
 
@@ -125,6 +155,7 @@ class Vocabulary:
         self.made = np.array([vocab[a + b] for a, b in model["merges"]], np.int32)
         self.pairs = pairs
         self.ranks = PairTable.build(pairs[:, 0], pairs[:, 1], np.arange(len(pairs), dtype=np.int32))
+        self.rank_of = dict(zip(((pairs[:, 0] << 20) | pairs[:, 1]).tolist(), range(len(pairs))))
         self.inner = np.zeros(256, np.int32)
         self.last = np.zeros(256, np.int32)
         for letter, b in byte_letters().items():
@@ -171,6 +202,10 @@ class Vocabulary:
     def _normal(self, text: str) -> str:
         if not self.word_end:
             return text
+        if text.isascii():
+            return text.lower()
+        if newer_pattern().search(text):
+            return normalizer().normalize_str(text)
         # Lower-casing goes character by character: no final-sigma rule.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
@@ -275,19 +310,33 @@ class Vocabulary:
                 rank[ok, at[ok]] = self.ranks.get(ids[ok, at[ok]], ids[ok, at[ok] + 1])
 
     def _merge_long(self, ids: np.ndarray) -> np.ndarray:
-        """One long piece: apply all places of its lowest-ranked pair at once."""
-        while len(ids) > 1:
-            rank = self.ranks.get(ids[:-1], ids[1:])
-            best = rank.min()
-            if best == NO_RANK:
-                break
-            at = np.flatnonzero(rank == best)
-            # In a run of equal ids, every other place is taken from the left.
-            fresh = np.diff(at, prepend=-2) > 1
-            at = at[(at - np.maximum.accumulate(np.where(fresh, at, 0))) % 2 == 0]
-            ids[at] = self.made[best]
-            ids = np.delete(ids, at + 1)
-        return ids
+        """One long piece: take its merges from a queue, lowest-ranked and leftmost first."""
+        ranks, made = self.rank_of, self.made.tolist()
+        token = ids.tolist()
+        n = len(token)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        rank = self.ranks.get(ids[:-1], ids[1:])
+        at = np.flatnonzero(rank != NO_RANK)
+        # Rank and place in one number. What no longer holds when its turn comes is skipped.
+        queue = np.sort((rank[at].astype(np.int64) << 32) | at).tolist()
+        current = np.append(rank, NO_RANK).tolist()
+        while queue:
+            best, place = divmod(heappop(queue), 1 << 32)
+            if current[place] != best:
+                continue
+            token[place] = made[best]
+            gone = after[place]
+            current[gone] = current[place] = None
+            token[gone] = -1
+            follower = after[place] = after[gone]
+            for left, right in ((before[place], place), (place, follower)):
+                if left >= 0 and right < n:
+                    current[left] = ranks.get((token[left] << 20) | token[right])
+                    if current[left] is not None:
+                        heappush(queue, (current[left] << 32) | left)
+            if follower < n:
+                before[follower] = place
+        return np.array([t for t in token if t >= 0], np.int32)
 
 
 def distinct(data: np.ndarray, start: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

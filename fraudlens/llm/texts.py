@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,8 @@ def ascii_lower(text: Column) -> Column:
     plain = F.octet_length(text) == F.char_length(text)
     return F.when(plain, F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't use, for a column in passing."""
+    return "_" * (1 + max(map(len, df.columns), default=0))

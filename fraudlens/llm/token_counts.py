@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.bpe import NO_RANK, PairTable, Vocabulary, byte_letters, chunks, spread, vocabulary
+from fraudlens.llm.texts import free_name
 from fraudlens.sources.tables import read_table
 
 MAX_TOKENS = 1024
+# Longer pieces are walked in sections of so many bytes, so many at once.
+SECTION, SECTIONS_AT_ONCE = 1024, 1024
 # Count at places where no prefix can end: inside an added token.
 INSIDE = np.int32(2**31 - 1)
 
@@ -67,6 +70,7 @@ class PrefixCounter:
         self.trie = PairTable.build(here[:, 0], here[:, 1], np.array(list(steps.values()), np.int32))
         self.token = np.full(len(steps) + 1, -1, np.int64)
         self.token[list(ends)] = list(ends.values())
+        self.longest = int(length.max())
 
     def follows(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether the encoder can leave each pair of tokens side by side.
@@ -97,36 +101,79 @@ class PrefixCounter:
         begin = np.cumsum(length) - length
         out = np.zeros(int(length.sum()), np.int32)
         low = 0
-        while low < length.max(initial=0):
+        while low < SECTION:
             high = max(8, low * 2)
             rows = np.flatnonzero((length > low) & (length <= high))
             low = high
-            if not len(rows):
-                continue
-            width = int(length[rows].max())
-            count = np.zeros((len(rows), width + 1), np.int32)
-            last = np.full((len(rows), width + 1), -1, np.int64)
-            # Vocabulary entries that may still end later: piece, first byte, trie node.
-            row = first = node = np.zeros(0, np.int64)
-            for place in range(width):
-                row = np.concatenate([row, np.arange(len(rows))])
-                first = np.concatenate([first, np.full(len(rows), place)])
-                node = np.concatenate([node, np.zeros(len(rows), np.int64)])
-                inside = length[rows[row]] > place
-                row, first, node = row[inside], first[inside], node[inside]
-                node = self.trie.get(node, data[start[rows[row]] + place], -1).astype(np.int64)
-                row, first, node = row[node >= 0], first[node >= 0], node[node >= 0]
-                whole = np.flatnonzero(self.token[node] >= 0)
-                token, before = self.token[node[whole]], last[row[whole], first[whole]]
-                fits = before < 0
-                fits[~fits] = self.follows(before[~fits], token[~fits])
-                at = whole[fits]
-                last[row[at], place + 1] = token[fits]
-                count[row[at], place + 1] = count[row[at], first[at]] + 1
-            real = np.arange(width) < length[rows][:, None]
-            out[(begin[rows][:, None] + np.arange(width))[real]] = count[:, 1:][real]
+            if len(rows):
+                count, _ = self.walk(data, start[rows], length[rows])
+                real = np.arange(count.shape[1] - 1) < length[rows][:, None]
+                out[(begin[rows][:, None] + np.arange(count.shape[1] - 1))[real]] = count[:, 1:][real]
+        for row in np.flatnonzero(length > SECTION):
+            out[begin[row]:begin[row] + length[row]] = self.count_long(data[start[row]:start[row] + length[row]])
         return out
 
+    def walk(self, data: np.ndarray, start: np.ndarray, length: np.ndarray, known: int = 0,
+             count: np.ndarray | None = None, last: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Count and last token after each byte of pieces side by side, from their beginnings on.
+
+        The first ``known`` places may be given; only the places after them are worked out.
+        """
+        width = int(length.max())
+        if count is None:
+            count = np.zeros((len(start), width + 1), np.int32)
+            last = np.full((len(start), width + 1), -1, np.int64)
+        # Vocabulary entries that may still end later: piece, first byte, trie node.
+        row = first = node = np.zeros(0, np.int64)
+        for place in range(width):
+            row = np.concatenate([row, np.arange(len(start))])
+            first = np.concatenate([first, np.full(len(start), place)])
+            node = np.concatenate([node, np.zeros(len(start), np.int64)])
+            inside = length[row] > place
+            row, first, node = row[inside], first[inside], node[inside]
+            node = self.trie.get(node, data[start[row] + place], -1).astype(np.int64)
+            row, first, node = row[node >= 0], first[node >= 0], node[node >= 0]
+            if place < known:
+                continue
+            whole = np.flatnonzero(self.token[node] >= 0)
+            token, before = self.token[node[whole]], last[row[whole], first[whole]]
+            fits = before < 0
+            fits[~fits] = self.follows(before[~fits], token[~fits])
+            at = whole[fits]
+            last[row[at], place + 1] = token[fits]
+            count[row[at], place + 1] = count[row[at], first[at]] + 1
+        return count, last
+
+    def count_long(self, data: np.ndarray) -> np.ndarray:
+        """Counts after every byte of one long piece.
+
+        Its sections are walked side by side, each as if the piece began there. What
+        follows a place depends only on the longest token's length before it. So once
+        a section agrees with the one before it over that length, it is right from
+        there on, but for a constant. A section that never agrees is walked again from
+        what is known.
+        """
+        overlap = 2 * self.longest
+        count, last = np.zeros(len(data) + 1, np.int32), np.full(len(data) + 1, -1, np.int64)
+        starts = np.arange(0, len(data), SECTION)
+        for group in np.split(starts, range(SECTIONS_AT_ONCE, len(starts), SECTIONS_AT_ONCE)):
+            length = np.minimum(len(data) - group, SECTION + overlap)
+            for begin, size, counted, ended in zip(group, length, *self.walk(data, group, length)):
+                done = min(overlap, size) if begin else 0
+                check = slice(begin + max(done - self.longest, 1), begin + done + 1)
+                own = slice(check.start - begin, done + 1)
+                apart = count[check] - counted[own]
+                if begin and ((ended[own] != last[check]).any() or (apart != apart[0]).any()):
+                    # The first place has a token before it, unlike a beginning.
+                    again = slice(begin, begin + size + 1)
+                    counted, ended = self.walk(data, np.array([begin]), np.array([size]), done,
+                                               count[None, again].copy(), last[None, again].copy())
+                    counted, ended, apart = counted[0], ended[0], np.zeros(1, np.int32)
+                new = slice(begin + done + bool(begin), begin + size + 1)
+                count[new] = counted[done + bool(begin):size + 1] + (apart[0] if begin else 0)
+                last[new] = ended[done + bool(begin):size + 1]
+        return count[1:]
+
     def count(self, texts: list[str]) -> PrefixCounts:
         """Token counts of all prefixes of ``texts``."""
         found = self.vocab.pieces(texts)
@@ -203,7 +250,8 @@ def measure(docs: DataFrame, tokenizer: str, max_tokens: int, text: str = "text"
     """Add ``n_tokens`` and ``fit_chars`` of a text column: its token count and
     the characters of its longest prefix of at most ``max_tokens`` tokens.
 
-    A null or empty text has 0 of both. Columns with these names are replaced.
+    A null or empty text has 0 of both. Columns with these names are replaced; all
+    other columns and rows stay, repeated rows included.
     """
     @F.pandas_udf("n_tokens long, fit_chars long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -220,8 +268,9 @@ def measure(docs: DataFrame, tokenizer: str, max_tokens: int, text: str = "text"
                 rows.append(pd.DataFrame({"n_tokens": found.total, "fit_chars": fit}))
             yield pd.concat(rows) if rows else pd.DataFrame({"n_tokens": [], "fit_chars": []}, dtype="int64")
 
-    found = docs.withColumn("_count", count(F.col(text)))
-    return found.withColumns({c: F.col("_count")[c] for c in ("n_tokens", "fit_chars")}).drop("_count")
+    both = free_name(docs)
+    found = docs.withColumn(both, count(F.col(text)))
+    return found.withColumns({c: F.col(both)[c] for c in ("n_tokens", "fit_chars")}).drop(both)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,37 @@ def test_ids_and_text_match_the_library(path):
         assert vocab.decode(ids) == library.decode(want.ids, skip_special_tokens=False)
 
 
+def long_words() -> list[str]:
+    rng = random.Random(7)
+    letters = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200_000))
+    return [letters, "a" * 30_001, "abc" * 9000, "éü" * 9000, "ab" * 3000 + "c" * 5000 + "the" * 3000, "=" * 20_000, "x " + " " * 9000]
+
+
+@pytest.mark.parametrize("path", [WORD, BYTE])
+def test_long_words_match_the_library(path):
+    library = Tokenizer.from_file(path)
+    for text, ids in zip(long_words(), bpe.encode_texts(bpe.vocabulary(path), long_words())):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_prefixes_of_long_words_are_counted():
+    rng, library = random.Random(8), Tokenizer.from_file(BYTE)
+    found = token_counts.counter(BYTE).count(long_words())
+    for text, counts in zip(long_words(), np.split(found.at, found.end[:-1])):
+        for size in [*rng.sample(range(1, 9000), 12), len(text)]:
+            assert counts[size - 1] == len(library.encode(text[:size]).ids)
+
+
+@pytest.mark.parametrize("path", [WORD, BYTE])
+def test_every_character_between_letters(path):
+    points = [*range(1, 0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), *range(0xF0000, 0xF0010)]
+    vocab, library = bpe.vocabulary(path), Tokenizer.from_file(path)
+    for at in range(0, len(points), 20_000):
+        texts = [f"the{chr(p)}house" for p in points[at:at + 20_000]]
+        for ids, want in zip(bpe.encode_texts(vocab, texts), library.encode_batch(texts, add_special_tokens=False)):
+            assert ids.tolist() == want.ids
+
+
 def test_lexicon_finds_its_words_and_no_others():
     vocab = bpe.vocabulary(WORD)
     words = [b"the", b"then", b"thing", b"sing", b"ring", "é".encode()]
