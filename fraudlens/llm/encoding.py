@@ -25,11 +25,12 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     Frequent words of the column are looked up in a lexicon that is built first,
     all others are merged exactly. A null or empty text has no ids. With
     ``decoded``, the text of the ids is added under that name in the same pass.
-    Columns named like a result are replaced; all other columns and rows stay.
+    Columns named like a result, in upper or lower case, are replaced; all other
+    columns and rows stay, repeated rows included.
     """
     words = lexicon.ship(docs.select(F.col(text).alias("text")), tokenizer, max_words)
     added = [T.StructField(ids, T.BinaryType())] + ([T.StructField(decoded, T.StringType())] if decoded else [])
-    kept = [f for f in docs.schema.fields if f.name not in (ids, decoded)]
+    kept = [f for f in docs.schema.fields if f.name.lower() not in (a.name.lower() for a in added)]
     schema = T.StructType(kept + added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

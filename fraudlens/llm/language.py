@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.bpe import chunks
 from fraudlens.llm.ngrams import BUCKETS, letter_trigrams
+from fraudlens.llm.texts import free_name
 from fraudlens.sources.tables import read_table
 
 UNKNOWN = "und"
+# Labels that may be learned; bounds the model and what the driver gets.
+MAX_LANGUAGES = 200
 # Documents are divided into this many folds by their doc_id; one is held out.
 FOLDS, HELD_OUT = 4, 2
 
@@ -45,7 +48,9 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Learn from the columns ``text`` and ``lang``; rows without either are skipped.
+    """Learn from the columns ``text`` and ``lang``; rows without either are skipped,
+    and repeated rows count each time. Of more than ``MAX_LANGUAGES`` labels, the most
+    frequent are learned, which bounds the model where labels are dirty.
 
     Every task adds up its texts' trigrams, so one row per language and bucket
     leaves it, and the driver gets one such row in all.
@@ -61,7 +66,9 @@ def train(docs: DataFrame) -> LanguageModel:
             bucket = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "bucket": bucket, "n": total[bucket]})
 
-    counts = (docs.select("text", "lang").dropna().mapInPandas(count, "lang string, bucket int, n long")
+    labelled = docs.select("text", "lang").dropna()
+    known = [r.lang for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
+    counts = (labelled.where(F.col("lang").isin(known)).mapInPandas(count, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     table = np.ones((len(languages), BUCKETS))
@@ -71,15 +78,17 @@ def train(docs: DataFrame) -> LanguageModel:
 
 def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
     """Add the language of the column ``text`` and its probability. A null text
-    counts as empty. Columns with the names of the results are replaced."""
+    counts as empty, and equal texts get equal results. Columns with the names of the
+    results are replaced; all other columns and rows stay."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.concat([shared.value.predict(part) for part in chunks(texts)] or [shared.value.predict([])])
 
-    found = docs.withColumn("_found", predict("text"))
-    return found.withColumns({language: F.col("_found.language"), score: F.col("_found.score")}).drop("_found")
+    both = free_name(docs)
+    found = docs.withColumn(both, predict("text"))
+    return found.withColumns({language: F.col(both)["language"], score: F.col(both)["score"]}).drop(both)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,9 +132,10 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, keep_ids
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "packing")
-    cut(docs, tokenizer, max_tokens, keep_ids).write.parquet(path)
-    pieces = spark.read.parquet(path)
-    by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n")).persist()
+    cut(docs, tokenizer, max_tokens, keep_ids).write.parquet(f"{path}/pieces")
+    pieces = spark.read.parquet(f"{path}/pieces")
+    pieces.groupBy("length", "task").agg(F.count("*").alias("n")).write.parquet(f"{path}/lengths")
+    by_task = spark.read.parquet(f"{path}/lengths")
     counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = best_fit(counts, max_tokens)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
