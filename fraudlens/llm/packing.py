@@ -1,19 +1,18 @@
-"""Pack tokenised documents into as few fixed-size sequences as possible.
-
-Best fit in bulk: documents are sorted by length and gaps by room. All documents
-of one length are matched at once, longest first: by rank, they take the
-smallest gaps that hold them, the gaps shrink, and this repeats until none fits
-and new sequences open. Documents of one length are alike to the matching, as
-are gaps of one size, so it runs over ranges of ranks. What the driver handles
-is bounded by the sequence size, never by the number of documents. Each document
-then finds its own place from its length and rank.
+"""Pack tokenised documents into few fixed-size sequences, by best fit in bulk.
+
+Documents are ranked by length, and the gaps left in sequences by room. In each
+round, one sweep over the sizes matches them: from the tightest gap up, each takes
+the longest document that fits and that no tighter gap has taken. Where several
+want the same, their ranks decide. Then the gaps shrink, and the next round
+matches what is left. The driver only sees how many documents there are of each
+length and how many gaps of each size; the gaps themselves are a table, and each
+finds out from its rank what it takes.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_left, insort
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,55 +32,60 @@ MAX_TOKENS = 2048
 END_ID = 0
 
 
-class Places(NamedTuple):
-    """Ranges of documents: those of ``length`` from ``rank`` on go to the
-    sequences from ``sequence`` on, one each, at ``offset``."""
+class Matches(NamedTuple):
+    """What one sweep matched: from slot ``slot`` on, ``n`` slots take the documents
+    of ``length`` from ``rank`` on, one each."""
 
+    slot: np.ndarray
+    n: np.ndarray
     length: np.ndarray
     rank: np.ndarray
-    sequence: np.ndarray
-    offset: np.ndarray
-
-    def find(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset of documents given by length and rank."""
-        key = (self.length << 44) | self.rank
-        at = np.searchsorted(key, (length.astype(np.int64) << 44) | rank, side="right") - 1
-        return self.sequence[at] + rank - self.rank[at], self.offset[at]
-
-
-def best_fit(counts: dict[int, int], size: int) -> Places:
-    """Match ``counts[length]`` documents of each length with gaps in sequences of ``size``."""
-    places: list[tuple[int, int, int, int]] = []
-    gaps: dict[int, list[tuple[int, int]]] = {}  # room -> ranges of sequences: first, how many
-    rooms: list[int] = []  # the keys of gaps in order
-    opened = 0
-
-    def add(room: int, first: int, n: int) -> None:
-        if room and n:
-            if room not in gaps:
-                insort(rooms, room)
-                gaps[room] = []
-            gaps[room].append((first, n))
-
-    for length in sorted(counts, reverse=True):
-        rank = 0
-        while rank < counts[length]:
-            left = counts[length] - rank
-            at = bisect_left(rooms, length)
-            if at == len(rooms):
-                n = -(-left // (size // length))
-                add(size, opened, n)
-                opened += n
-            room = rooms[at]
-            first, n = gaps[room].pop()
-            if not gaps[room]:
-                del gaps[room], rooms[at]
-            taken = min(n, left)
-            places.append((length, rank, first, size - room))
-            add(room, first + taken, n - taken)
-            add(room - length, first, taken)
-            rank += taken
-    return Places(*np.array(sorted(places), np.int64).reshape(-1, 4).T)
+
+
+def slots(room: np.ndarray, longest: int) -> np.ndarray:
+    """How many documents a gap may take at once: as many as surely fit, or one."""
+    return np.maximum(room // longest, 1)
+
+
+def first_slots(gaps: np.ndarray, longest: int) -> np.ndarray:
+    """The first slot of the gaps of each room; slots are numbered by size."""
+    room = np.arange(1, len(gaps))
+    n = slots(room, longest)
+    order = np.lexsort((room, room // n))
+    taken = (gaps[1:] * n)[order]
+    first = np.zeros(len(gaps), np.int64)
+    first[room[order]] = np.cumsum(taken) - taken
+    return first
+
+
+def sweep(left: np.ndarray, gaps: np.ndarray, placed: np.ndarray) -> Matches:
+    """Match the longest documents left with gaps, from the tightest gap up.
+
+    ``left[length]`` documents and ``gaps[room]`` gaps there are, and
+    ``placed[length]`` documents already have a place. Documents less than half
+    as long as the longest wait, because they fit almost anywhere.
+    """
+    longest = int(np.flatnonzero(left)[-1])
+    room = np.arange(1, len(gaps))
+    n = slots(room, longest)
+    of_size = np.bincount(room // n, gaps[1:] * n, len(gaps)).astype(np.int64).tolist()
+    waiting: list[list[int]] = []  # documents passed by so far, the longest last
+    placed, found, slot = placed.copy(), [], 0
+    for size in range(1, len(gaps)):
+        if left[size] and 2 * size >= longest:
+            waiting.append([size, int(left[size])])
+        free, at = of_size[size], slot
+        slot += free
+        while free and waiting:
+            length, n_docs = waiting[-1]
+            taken = min(free, n_docs)
+            found.append((at, taken, length, placed[length]))
+            placed[length] += taken
+            at, free = at + taken, free - taken
+            waiting[-1][1] -= taken
+            if taken == n_docs:
+                waiting.pop()
+    return Matches(*np.array(found, np.int64).reshape(-1, 4).T)
 
 
 def cut(docs: DataFrame, tokenizer: str, max_tokens: int, keep_ids: bool = False) -> DataFrame:
@@ -121,6 +125,88 @@ def cut(docs: DataFrame, tokenizer: str, max_tokens: int, keep_ids: bool = False
     return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
+def ranked(table: DataFrame, size: str) -> DataFrame:
+    """Add each row's ``rank`` among those of its ``size``, from its ``place`` among those of its ``task``."""
+    earlier = Window.partitionBy(size).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    begin = table.groupBy(size, "task").agg(F.count("*").alias("n")).select(
+        size, "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+    return table.join(begin, [size, "task"]).withColumn("rank", F.col("begin") + F.col("place")).drop("begin", "task", "place")
+
+
+def fill(gaps: DataFrame, rooms: np.ndarray, longest: int, found: Matches) -> DataFrame:
+    """Let each gap, given by ``sequence_id``, ``room`` and ``rank``, take its documents.
+
+    Returns a row for each document placed (``length``, ``rank``, ``sequence_id``,
+    ``offset``) and a row without a length for each gap that still has ``room``.
+    """
+    size, first = len(rooms) - 1, first_slots(rooms, longest)
+
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get().partitionId()
+        seen = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            room, rank = batch["room"].to_numpy(), batch["rank"].to_numpy()
+            n = slots(room, longest)
+            gap = np.repeat(np.arange(len(room)), n)
+            slot = np.repeat(first[room] + rank * n - (np.cumsum(n) - n), n) + np.arange(len(gap))
+            match = np.searchsorted(found.slot, slot, side="right") - 1
+            full = (match >= 0) & (slot < (found.slot + found.n)[match])
+            gap, slot, match = gap[full], slot[full], match[full]
+            length = found.length[match]
+            taken = np.bincount(gap, length, len(room)).astype(np.int64)
+            before = np.cumsum(length) - length - (np.cumsum(taken) - taken)[gap]
+            sequence = batch["sequence_id"].to_numpy()
+            yield pd.DataFrame({"sequence_id": sequence[gap], "length": length, "rank": found.rank[match] + slot - found.slot[match],
+                                "offset": size - room[gap] + before, "room": None, "task": None, "place": None}, dtype="Int64")
+            room, sequence = (room - taken)[room > taken], sequence[room > taken]
+            order = np.argsort(room, kind="stable")
+            run = np.arange(len(room)) - np.searchsorted(room[order], room[order])
+            place = np.empty(len(room), np.int64)
+            place[order] = seen[room[order]] + run
+            seen += np.bincount(room, minlength=size + 1)
+            yield pd.DataFrame({"sequence_id": sequence, "length": None, "rank": None, "offset": None,
+                                "room": room, "task": task, "place": place}, dtype="Int64")
+
+    return gaps.select("sequence_id", "room", "rank").mapInPandas(
+        take, "sequence_id long, length long, rank long, offset long, room long, task long, place long")
+
+
+def find_places(spark: SparkSession, counts: np.ndarray, path: str) -> DataFrame:
+    """Places for ``counts[length]`` documents of each length in sequences as long as the longest may be.
+
+    Returns ``length``, ``rank``, ``sequence_id`` and ``offset``. Each round is
+    written to ``path``, so a lost executor costs one round at most.
+    """
+    size, left, placed = len(counts) - 1, counts.copy(), np.zeros_like(counts)
+    rooms = np.zeros(size + 1, np.int64)
+    gaps, opened, level, new = None, 0, 0, -(-int(np.arange(size + 1) @ counts) // size)
+    while left.any():
+        longest = int(np.flatnonzero(left)[-1])
+        known = int(rooms[size])
+        rooms[size] += new
+        found = sweep(left, rooms, placed)
+        if longest not in found.length:
+            # The longest fit nowhere, so they get sequences of their own.
+            more = -(-int(left[longest]) // (size // longest))
+            rooms[size] += more
+            new += more
+            found = sweep(left, rooms, placed)
+        fresh = spark.range(new).select((F.col("id") + opened).alias("sequence_id"), F.lit(size).cast("long").alias("room"),
+                                        (F.col("id") + known).alias("rank"))
+        gaps = fresh if gaps is None else ranked(gaps, "room").select("sequence_id", "room", "rank").union(fresh)
+        fill(gaps, rooms, longest, found).write.parquet(f"{path}/round={level}")
+        gaps = spark.read.parquet(f"{path}/round={level}").where("length IS NULL")
+        rooms = np.zeros(size + 1, np.int64)
+        for r in gaps.groupBy("room").count().collect():
+            rooms[r["room"]] = r["count"]
+        np.subtract.at(left, found.length, found.n)
+        np.add.at(placed, found.length, found.n)
+        opened, new, level = opened + new, 0, level + 1
+    if not level:
+        return spark.createDataFrame([], "length long, rank long, sequence_id long, offset long")
+    return spark.read.parquet(path).where("length IS NOT NULL").select("length", "rank", "sequence_id", "offset")
+
+
 def pack(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Place every document's tokens into sequences of at most ``max_tokens``.
 
@@ -134,21 +220,12 @@ def pack(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, keep_ids
     path = new_work_dir(spark, "packing")
     cut(docs, tokenizer, max_tokens, keep_ids).write.parquet(f"{path}/pieces")
     pieces = spark.read.parquet(f"{path}/pieces")
-    pieces.groupBy("length", "task").agg(F.count("*").alias("n")).write.parquet(f"{path}/lengths")
-    by_task = spark.read.parquet(f"{path}/lengths")
-    counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    places = best_fit(counts, max_tokens)
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    begin = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_begin"))
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def find(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(("sequence_id", "offset"), places.find(length.to_numpy(), rank.to_numpy()))))
-
-    return (pieces.join(begin, ["length", "task"])
-            .withColumn("_at", find("length", F.col("_begin") + F.col("place")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32", F.col("_at.sequence_id"),
-                    F.col("_at.offset"), *["ids"] * keep_ids))
+    counts = np.zeros(max_tokens + 1, np.int64)
+    for r in pieces.groupBy("length").count().collect():
+        counts[r["length"]] = r["count"]
+    places = find_places(spark, counts, f"{path}/places")
+    return ranked(pieces, "length").join(places, ["length", "rank"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
