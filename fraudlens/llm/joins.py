@@ -32,7 +32,7 @@ def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], count: st
     facts.write.parquet(path)
     facts = spark.read.parquet(path)
     deals = DEALS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = facts.agg(F.sum(count)).first()[0] or 0
+    total = facts.select(F.sum(count)).scalar()
     hashed = F.xxhash64(*keys).alias("_hash")
     large = facts.where(F.col(count) * LARGE > total).select(
         hashed, F.ceil(F.col(count) * deals / total).cast("int").alias("_deals"))
