@@ -45,10 +45,15 @@ def newer_characters() -> str:
 
 
 @lru_cache(1)
-def newer_pattern() -> re.Pattern:
-    places = np.frombuffer(newer_characters().encode("utf-32-le"), np.uint32)
-    runs = np.split(places, np.flatnonzero(np.diff(places) > 1) + 1)
-    return re.compile("[" + "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs) + "]")
+def newer_places() -> np.ndarray:
+    """Whether each code point is one of ``newer_characters``."""
+    table = np.zeros(0x110000, bool)
+    table[np.frombuffer(newer_characters().encode("utf-32-le"), np.uint32)] = True
+    return table
+
+
+def has_newer(text: str) -> bool:
+    return not text.isascii() and bool(newer_places()[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any())
 
 
 @lru_cache(1)
@@ -167,14 +172,17 @@ class Vocabulary:
     def pieces(self, texts: list[str]) -> Pieces:
         """Cut ``texts`` at the tokenizer's piece boundaries."""
         parts, part_text, part_id = [], [], []
+        normal = self._normal
+        if self.word_end and has_newer("".join(texts)):
+            normal = self._newer_normal
         for i, text in enumerate(texts):
             at = 0
             for m in self.added_pattern.finditer(text) if "<" in text else ():
-                parts += [self._normal(text[at:m.start()]), m[0]]
+                parts += [normal(text[at:m.start()]), m[0]]
                 part_text += [i, i]
                 part_id += [-1, self.added[m[0]]]
                 at = m.end()
-            parts.append(self._normal(text[at:] if at else text))
+            parts.append(normal(text[at:] if at else text))
             part_text.append(i)
             part_id.append(-1)
         joined = "".join(parts)
@@ -202,13 +210,13 @@ class Vocabulary:
     def _normal(self, text: str) -> str:
         if not self.word_end:
             return text
-        if text.isascii():
-            return text.lower()
-        if newer_pattern().search(text):
-            return normalizer().normalize_str(text)
         # Lower-casing goes character by character: no final-sigma rule.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
+    def _newer_normal(self, text: str) -> str:
+        """As ``_normal``, by the tokenizers library where Python doesn't know the characters."""
+        return normalizer().normalize_str(text) if has_newer(text) else self._normal(text)
+
     def _cuts(self, points: np.ndarray, kind: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Where a piece starts, blanks included."""
         n = len(points)
