@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlens.operators import audits, card_measures, payments
+from fraudlens.operators import audits, card_measures, payments, sender_counts
 from fraudlens.operators.aggregates import label_rate
 from fraudlens.operators.sampling import head_rows
 from fraudlens.operators.standardize import standardize_feed, union_feeds
 from fraudlens.schemas import CARD_FEED
-from fraudlens.sources.tables import feed_specs, read_registry, read_table
+from fraudlens.sources.tables import feed_specs, new_work_dir, read_registry, read_table
 
 FEED_TABLES = ("card_feed", "bank_feed")
 HEAD_ROWS = 50_000
@@ -110,6 +110,13 @@ def recipient_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.recipient_velocity(read_table(spark, data_dir, "bank_feed"))
 
 
+def merged_recipient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many senders paid each bank recipient per week, merged from stored sketches of its days."""
+    path = new_work_dir(spark, "sender-sketches")
+    sender_counts.day_sketches(read_table(spark, data_dir, "bank_feed")).write.parquet(path)
+    return sender_counts.senders_by_period(spark.read.parquet(path), days=7)
+
+
 def trace_fraud_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that the money of fraudulent bank payments may have reached, and when first."""
     return payments.trace_money(read_table(spark, data_dir, "bank_feed"))
@@ -133,6 +140,7 @@ def card_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 JOBS = (
     "account_fraud_exposure",
     "recipient_velocity",
+    "merged_recipient_counts",
     "trace_fraud_money",
     "card_fraud_drivers",
     "card_anomaly_scores",
