amount_drift_audit: move each amount twice, not once per compared date

Symptom: amount_drift_audit shuffled 76 MB for a 3 MB table of 300,000 stored rows.
Evidence: each amount was copied for its own date and the seven after it before the shuffles, so four of them moved a million rows or more each.
Fix: compare dates a week at a time: an amount goes to the week of its date and to the next one, and running counts for the seven dates come from one sorted pass there. The counted amounts are shuffled once for both uses.
Effect: at 1 GB of input CPU 278 -> 222 s, shuffle 0.60 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 243 -> 143 MB; at 6 GB of input CPU 716 -> 353 s, shuffle 2.87 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 268 -> 213 s, shuffle 0.60 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 243 -> 143 MB.

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.columns import utc_date
@@ -23,37 +21,55 @@ def amount_drift(tx: DataFrame, amount: str = "transaction_amount", days: int =
     NaN amounts are left out; without amounts on either side there is no distance.
     Equal amounts are counted first. Running shares are then added up within ranges
     of amounts, each starting from the totals of those below it, so no task sorts
-    all amounts of a source.
+    all amounts of a source. Dates are compared a period of ``days`` at a time: an
+    amount is needed in the period of its date and, for the baselines, in the next
+    one, so it moves twice instead of once for every date it is compared with.
     """
-    keys = ["data_source", "processed_date"]
     rows = tx.select("data_source", utc_date(F.col("processed_timestamp")).alias("processed_date"),
                      F.when(~F.isnan(amount), F.col(amount)).alias("amount"))
-    counted = rows.groupBy(*keys, "amount").agg(F.count("amount").alias("count"))
+    counted = rows.groupBy("data_source", "processed_date", "amount").agg(F.count("amount").alias("count"))
     cuts = counted.agg(F.percentile_approx("amount", [i / RANGES for i in range(1, RANGES)])).first()[0] or []
     splits = [-float("inf"), *sorted(set(cuts) | {0.0}), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="amount", outputCol="range", handleInvalid="keep").transform(counted)
+
+    # ``day`` counts from the first day of a period and is negative for the days before it.
+    # Amounts without a date have no days before them and are compared with themselves.
+    day = F.pmod(F.unix_date("processed_date"), F.lit(days))
+    places = F.when(F.col("processed_date").isNull(), F.sequence(F.lit(-days), F.lit(0))).otherwise(
+        F.array(day, day - days))
+    # As one column, a NULL source or date equals another in the join below.
+    period = F.struct("data_source", F.date_sub("processed_date", F.col("day")).alias("first_day")).alias("period")
+    placed = ranged.withColumn("day", F.explode(places)).select(
+        period, F.coalesce(F.col("range").cast("int"), F.lit(0)).alias("range"), "amount", "day", "count")
+    # For each day of a period, the amounts on it and those of its baseline.
+    counts = {f"own_{k}": F.sum(F.when(F.col("day") == k, F.col("count")).otherwise(0)) for k in range(days)} | {
+        f"base_{k}": F.sum(F.when(F.col("day").between(k - days, k - 1), F.col("count")).otherwise(0)) for k in range(days)}
 
-    # An amount counts for its own date, and for the baselines of the days after.
-    later = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("later")
-    spread = (counted.select("*", later).select(
-        "data_source", F.date_add("processed_date", F.col("later")).alias("processed_date"), "amount",
-        F.when(F.col("later") == 0, F.col("count")).otherwise(0).alias("own"),
-        F.when(F.col("later") > 0, F.col("count")).otherwise(0).alias("base"), (F.col("later") == 0).alias("present"))
-        .groupBy(*keys, "amount").agg(F.sum("own").alias("own"), F.sum("base").alias("base"), F.max("present").alias("present")))
-    ranged = Bucketizer(splits=splits, inputCol="amount", outputCol="range", handleInvalid="keep").transform(spread)
-
-    ranges = ranged.groupBy(*keys, "range").agg(
-        F.sum("own").alias("own"), F.sum("base").alias("base"), F.max("present").alias("present"))
-    day = Window.partitionBy(*keys)
-    below = day.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("period", "range").agg(
+        *[c.alias(name) for name, c in counts.items()],
+        *[F.max(F.col("day") == k).alias(f"present_{k}") for k in range(days)])
+    whole = Window.partitionBy("period")
+    below = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.select(
-        *[F.col(k).alias(f"_{k}") for k in keys], F.col("range").alias("_range"),
-        F.coalesce(F.sum("own").over(below), F.lit(0)).alias("own_below"),
-        F.coalesce(F.sum("base").over(below), F.lit(0)).alias("base_below"),
-        F.sum("own").over(day).alias("n"), F.sum("base").over(day).alias("baseline_n"),
-        F.max("present").over(day).alias("day_present")).where("day_present")
-    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in [*keys, "range"]])
-    up_to = Window.partitionBy(*keys, "range").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
-    share = F.try_divide(F.sum("own").over(up_to) + F.col("own_below"), F.col("n"))
-    base_share = F.try_divide(F.sum("base").over(up_to) + F.col("base_below"), F.col("baseline_n"))
-    return (ranged.join(starts, same).select(*keys, "n", "baseline_n", F.abs(share - base_share).alias("apart"))
-            .groupBy(*keys, "n", "baseline_n").agg(F.max("apart").alias("ks_distance")))
+        "period", "range", *[F.coalesce(F.sum(name).over(below), F.lit(0)).alias(f"{name}_below") for name in counts],
+        *[F.sum(name).over(whole).alias(f"{name}_all") for name in counts],
+        *[F.max(f"present_{k}").over(whole).alias(f"present_{k}") for k in range(days)])
+
+    # Equal amounts of several days are peers, so each has the counts up to and with all of them.
+    up_to = Window.partitionBy("period", "range").orderBy("amount").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Moved before these counts are worked out, rows stay narrow.
+    running = placed.repartition("period", "range").select(
+        "period", "range", *[c.over(up_to).alias(name) for name, c in counts.items()])
+
+    def share(name: str) -> Column:
+        return F.try_divide(F.col(name) + F.col(f"{name}_below"), F.col(f"{name}_all"))
+
+    distances = running.join(starts, ["period", "range"]).groupBy("period").agg(
+        *[F.max(F.abs(share(f"own_{k}") - share(f"base_{k}"))).alias(f"ks_distance_{k}") for k in range(days)],
+        *[F.max(f"{name}_all").alias(name) for name in counts],
+        *[F.max(f"present_{k}").alias(f"present_{k}") for k in range(days)])
+    dates = F.inline(F.array(*[F.struct(
+        F.date_add("period.first_day", k).alias("processed_date"), F.col(f"own_{k}").alias("n"),
+        F.col(f"base_{k}").alias("baseline_n"), F.col(f"ks_distance_{k}").alias("ks_distance"),
+        F.col(f"present_{k}").alias("present")) for k in range(days)]))
+    return distances.select("period.data_source", dates).where("present").drop("present")

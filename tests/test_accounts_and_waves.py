@@ -189,3 +189,18 @@ def test_drift_in_narrow_ranges(spark, monkeypatch):
                    default=None) if own and base else None
         assert distance == (want if want is None else pytest.approx(want))
     assert len(found) == len({(s, t.date()) for s, t, _ in rows})
+
+
+def test_drift_without_dates_or_sources(spark):
+    day = dt.timedelta(days=1)
+    rows = [("a", None, 1.0), ("a", None, 2.0), (None, None, 3.0), ("b", None, None),
+            (None, T0, 1.0), (None, T0 + day, 1.0), (None, T0 + day, 2.0), (None, T0 + 8 * day, 5.0), (None, T0 + 16 * day, 5.0)]
+    schema = "data_source string, processed_timestamp timestamp, transaction_amount double"
+    found = drift.amount_drift(spark.createDataFrame(rows, schema)).collect()
+    date = T0.date()
+    # Amounts without a date are compared with themselves, once for each day of a baseline.
+    assert {tuple(r) for r in found} == {
+        ("a", None, 2, 14, 0.0), (None, None, 1, 7, 0.0), ("b", None, 0, 0, None), (None, date, 1, 0, None),
+        (None, date + day, 2, 1, 0.5), (None, date + 8 * day, 1, 2, 1.0), (None, date + 16 * day, 1, 0, None)}
+    assert len(found) == 7
+    assert drift.amount_drift(spark.createDataFrame([], schema)).count() == 0

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fraudlens.operators import drift
 from fraudlens.operators.quantiles import exact_quantiles
 from fraudlens.operators.standardize import filter_source, parse_messages, standardize_messages
 from fraudlens.plans.catalog import jobs
@@ -28,6 +29,25 @@ def _formatted(df) -> str:
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans that don't change while they run, so that their nodes keep what they counted."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def _shuffled_rows(df) -> int:
+    """Rows that all shuffles of ``df`` move."""
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(below(children.apply(i)) for i in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_udf(spark, name):
     plan = _plan(jobs()[name](spark, data_dir("sf0.001")))
@@ -61,6 +81,14 @@ def test_exact_quantiles_shuffle_counts_not_values(spark):
     assert "partial_count" in lines[first + 1] and "rangepartitioning" not in plan
 
 
+def test_drift_does_not_move_amounts_for_every_date_compared(spark, fixed_plans, monkeypatch):
+    monkeypatch.setattr(drift, "RANGES", 3)
+    tx = spark.range(4000).selectExpr(
+        "'a' AS data_source", "timestamp'2026-05-01' + make_dt_interval(id % 20) AS processed_timestamp",
+        "double(id) AS transaction_amount")
+    assert _shuffled_rows(drift.amount_drift(tx)) < 4 * 4000
+
+
 # The JIT does not compile methods with more bytecode.
 LARGEST_COMPILED_METHOD = 8000
 
