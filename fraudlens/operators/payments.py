recipient_velocity: count senders without extra hours or passes

Symptom: recipient_velocity shuffled 222 MB for a 40 MB table of one million payments.
Evidence: payments were read and freed of copies three times, and every sender added a row for the hour in which the window passes a payment; two shuffles carried 2.7 and 1.8 million rows.
Fix: amounts and senders now come from one pass over the payments. A sender's arrival and departure are both noted in the hours of payments, so no rows for other hours arise.
Effect: at 1 GB of input CPU 639 -> 480 s, shuffle 2.48 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2314 -> 1574 s, shuffle 15.18 -> 11.69 GB, spill 0.08 -> 0.00 GB, read 2.25 -> 1.76 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 683 -> 434 s, shuffle 2.48 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -18,33 +18,34 @@ def recipient_velocity(payments: DataFrame, hours: int = VELOCITY_HOURS) -> Data
     """Payments, amount and distinct senders of each payment's recipient in its last ``hours`` hours.
 
     Copies of a payment (equal ``source_key``) count once, payments without a
-    recipient are left out. Everything is first combined by recipient and
-    hour, so a recipient of a third of all payments has one row per hour.
+    recipient are left out. Everything is first combined by recipient, sender and
+    hour, then by recipient and hour, so a recipient of a third of all payments
+    has one row per hour.
     """
     paid = payments.where("nameDest IS NOT NULL").select(
         "source_key", "nameDest", "nameOrig", "step", F.nanvl("amount", F.lit(0.0)).alias("amount")
     ).dropDuplicates(["source_key"])
-    totals = paid.groupBy("nameDest", "step").agg(
-        F.count("*").alias("n"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"), F.lit(0).alias("change"))
+    by_sender = paid.groupBy("nameDest", "nameOrig", "step").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
 
-    # A sender counts from the hour of a payment until the window has passed it,
-    # or until the sender's next payment, which counts from there.
+    # A sender comes with a payment that has none in the window before it, and goes
+    # once the window has passed a payment that no other followed within its length.
+    # Both are noted in the hour of the payment, so no hours without payments arise.
     sender = Window.partitionBy("nameDest", "nameOrig").orderBy("step")
-    stays = paid.select("nameDest", "nameOrig", "step").distinct().withColumn(
-        "until", F.least(F.col("step") + hours, F.lead("step").over(sender)))
-    changes = stays.select("nameDest", F.explode(F.array(
-        F.struct("step", F.lit(1).alias("change")),
-        F.struct(F.col("until").alias("step"), F.lit(-1).alias("change")))).alias("c")).select(
-        "nameDest", "c.step", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("amount"), "c.change")
-
-    by_hour = Window.partitionBy("nameDest").orderBy("step")
-    recent = by_hour.rangeBetween(1 - hours, 0)
-    figures = totals.union(changes).groupBy("nameDest", "step").agg(
-        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.sum("change").alias("change")).select(
-        "nameDest", "step", "n", F.sum("n").over(recent).alias("recent_payments"),
+    comes = F.coalesce(F.col("step") - F.lag("step").over(sender) >= hours, F.lit(True))
+    goes = F.coalesce(F.lead("step").over(sender) - F.col("step") >= hours, F.lit(True))
+    by_hour = by_sender.select("nameDest", "step", "n", "amount", comes.alias("comes"), goes.alias("goes")).groupBy(
+        "nameDest", "step").agg(
+        F.sum("n").alias("n"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
+        F.count_if("comes").alias("come"), F.count_if("goes").alias("go"))
+
+    recipient = Window.partitionBy("nameDest").orderBy("step")
+    recent = recipient.rangeBetween(1 - hours, 0)
+    gone = F.coalesce(F.sum("go").over(recipient.rangeBetween(Window.unboundedPreceding, -hours)), F.lit(0))
+    figures = by_hour.select(
+        "nameDest", "step", F.sum("n").over(recent).alias("recent_payments"),
         F.sum("amount").over(recent).alias("recent_amount"),
-        F.sum("change").over(by_hour.rangeBetween(Window.unboundedPreceding, 0)).alias("recent_senders"))
-    return paid.select("source_key", "nameDest", "step").join(figures.where("n > 0"), ["nameDest", "step"]).select(
+        (F.sum("come").over(recipient.rangeBetween(Window.unboundedPreceding, 0)) - gone).alias("recent_senders"))
+    return paid.select("source_key", "nameDest", "step").join(figures, ["nameDest", "step"]).select(
         "source_key", "recent_payments", "recent_amount", "recent_senders")
 
 

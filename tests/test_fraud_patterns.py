@@ -1,6 +1,7 @@
 """Account networks, card measures and alerts, on rows made up for the tests."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,23 @@ def test_velocity_window_holds_24_hours(spark):
     assert sorted(map(tuple, got)) == [(1, 1, 10.0, 1), (2, 2, 10.0, 1), (3, 3, 5.0, 3), (4, 3, 5.0, 3), (6, 1, 2.0, 1)]
 
 
+def test_velocity_of_senders_who_come_back(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.randrange(1, 200), "P", float(rng.randrange(9)), rng.choice(["x", "y", "z", None]), rng.choice("mn"), 0)
+            for i in range(150)]
+    rows += [(900, 1, "P", 1.0, "x", "o", 0), (901, 24, "P", 1.0, "x", "o", 0), (902, 47, "P", 1.0, "x", "o", 0),
+             (903, 71, "P", 1.0, "x", "o", 0), (904, 71, "P", 1.0, "x", "o", 0)]
+    undated = [(950, None, "P", 1.0, "x", "o", 0), (951, None, "P", 1.0, "w", "o", 0)]
+    want = set()
+    for key, step, _, _, _, to, _ in rows:
+        near = [r for r in rows if r[5] == to and step - 23 <= r[1] <= step]
+        want.add((key, len(near), sum(r[3] for r in near), len({r[4] for r in near})))
+    # Copies count once, payments without a time have no window and are in none.
+    got = payments.recipient_velocity(spark.createDataFrame(rows + undated + rows[::7], BANK)).collect()
+    assert len(got) == len(rows) and {tuple(r) for r in got} == want
+    assert payments.recipient_velocity(spark.createDataFrame([], BANK)).count() == 0
+
+
 def test_drivers_of_an_empty_extract(spark):
     card = spark.read.parquet(data_dir("sf0.001") + "/card_feed.parquet")
     got = card_measures.fraud_drivers(card.where("false")).collect()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.operators import drift
+from fraudlens.operators import drift, payments
 from fraudlens.operators.quantiles import exact_quantiles
 from fraudlens.operators.standardize import filter_source, parse_messages, standardize_messages
 from fraudlens.plans.catalog import jobs
@@ -89,6 +89,12 @@ def test_drift_does_not_move_amounts_for_every_date_compared(spark, fixed_plans,
     assert _shuffled_rows(drift.amount_drift(tx)) < 4 * 4000
 
 
+def test_velocity_moves_no_hours_without_payments(spark, fixed_plans):
+    paid = spark.range(3000).selectExpr("id AS source_key", "int(id % 700) AS step", "double(id) AS amount",
+                                        "string(id) AS nameOrig", "string(id % 900) AS nameDest")
+    assert _shuffled_rows(payments.recipient_velocity(paid)) <= 6 * 3000
+
+
 # The JIT does not compile methods with more bytecode.
 LARGEST_COMPILED_METHOD = 8000
 
